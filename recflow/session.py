@@ -30,17 +30,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder jobs write persisted tables and checkpoints under.
 
-    Jobs write persisted tables and cut lineage only under this folder, so
-    on a cluster everything lands on shared storage.  The setting must be
-    present; callers that run locally (tests) set it themselves.
+    It is ``spark.checkpoint.dir`` when the cluster names one.  Otherwise a
+    folder inside the session's warehouse (``spark.sql.warehouse.dir``, the
+    cluster's shared table location) is used and registered as the
+    checkpoint folder, so lineage cuts and written tables never land on a
+    machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise ValueError("spark.checkpoint.dir is not set; point it at shared storage")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = warehouse.rstrip("/") + "/_recflow_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
