@@ -8,10 +8,11 @@ over joins, so it runs in generated code; only the scorer and the encoder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recflow.plans.features import movie_credits, movie_personnel, tag_rollups, _ordered_join
+from recflow.plans.features import _ordered_join, movie_credits, movie_personnel, tag_rollups
+from recflow.plans.sqlparts import compose
 
 
 def _nonempty(c):
@@ -127,3 +128,207 @@ def text_pairs(pairs: DataFrame, users_text: DataFrame, movies_text: DataFrame)
             .select("user_id", "movie_id",
                     F.coalesce("user_text", unknown_user_text()).alias("user_text"),
                     F.coalesce("movie_text", F.lit("")).alias("movie_text")))
+
+
+# --- caller-supplied text models ------------------------------------------
+
+class LexicalEncoder:
+    """Deterministic stand-in for a sentence encoder.
+
+    Each token (lower-cased run of two or more word characters) adds 1 to
+    component ``md5(token)[:8] mod dim``; the counts are scaled to unit
+    length, and a text without tokens maps to zeros.  It has the shape of
+    a pretrained encoder (text batch in, vector batch out) without weights.
+    """
+
+    def __init__(self, dim: int = 64):
+        import regex
+        self.dim = dim
+        self._tok = regex.compile(r"[\p{L}\p{N}_]{2,}")
+
+    def encode(self, texts) -> "np.ndarray":
+        import hashlib
+        import numpy as np
+        out = np.zeros((len(texts), self.dim), dtype=np.float64)
+        cache: dict[str, int] = {}
+        for i, t in enumerate(texts):
+            for tok in self._tok.findall((t or "").lower()):
+                j = cache.get(tok)
+                if j is None:
+                    j = int(hashlib.md5(tok.encode("utf-8")).hexdigest()[:8], 16) % self.dim
+                    cache[tok] = j
+                out[i, j] += 1.0
+        norms = np.linalg.norm(out, axis=1)
+        nz = norms > 0
+        out[nz] /= norms[nz][:, None]
+        return out
+
+
+class TokenOverlapScorer:
+    """Deterministic stand-in for a text-pair (cross-encoder) model.
+
+    The logit is the number of distinct tokens two texts share, minus 3.
+    """
+
+    def __init__(self, offset: float = 3.0):
+        import regex
+        self.offset = offset
+        self._tok = regex.compile(r"[\p{L}\p{N}_]{2,}")
+
+    def logits(self, left, right) -> "np.ndarray":
+        import numpy as np
+        return np.array([len(set(self._tok.findall((a or "").lower())) & set(self._tok.findall((b or "").lower())))
+                         - self.offset for a, b in zip(left, right)], dtype=np.float64)
+
+
+def embed_documents(docs: DataFrame, text_col: str = "natural_doc", encoder_factory=LexicalEncoder,
+                    dim: int = 64) -> DataFrame:
+    """Encode one text column per row into ``vector array<float>`` in Arrow batches.
+
+    ``encoder_factory()`` is called once per task (not per row or batch), the
+    usual way to load a pretrained model on an executor; it must return an
+    object with ``encode(list[str]) -> ndarray[n, dim]``.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        enc = encoder_factory()
+        for pdf in batches:
+            vecs = enc.encode(pdf[text_col].tolist())
+            yield pd.DataFrame({"movie_id": pdf["movie_id"].to_numpy(),
+                                "vector": list(np.asarray(vecs, dtype=np.float32))})
+
+    return docs.select("movie_id", text_col).mapInPandas(run, "movie_id long, vector array<float>")
+
+
+def text_pair_scores(pairs_text: DataFrame, scorer_factory=TokenOverlapScorer) -> DataFrame:
+    """Like probability ``sigmoid(clip(logit, -500, 500))`` for each text pair.
+
+    ``scorer_factory()`` is called once per task and must return an object
+    with ``logits(user_texts, movie_texts) -> ndarray``.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        scorer = scorer_factory()
+        for pdf in batches:
+            s = np.clip(np.asarray(scorer.logits(pdf["user_text"].tolist(), pdf["movie_text"].tolist()),
+                                   dtype=np.float64), -500, 500)
+            yield pd.DataFrame({"user_id": pdf["user_id"].to_numpy(), "movie_id": pdf["movie_id"].to_numpy(),
+                                "probability": 1.0 / (1.0 + np.exp(-s))})
+
+    return (pairs_text.select("user_id", "movie_id", "user_text", "movie_text")
+            .mapInPandas(run, "user_id long, movie_id long, probability double"))
+
+
+def top_movie_pairs(users: DataFrame, wr: DataFrame, k: int = 20) -> DataFrame:
+    """Each user paired with the ``k`` movies ranked highest by weighted rating.
+
+    The ``k`` ids come from a scalar subquery (a distributed top-k), so the
+    replication is bounded by ``k`` per user and needs no product.
+    """
+    top = (wr.orderBy(F.round("weighted_rating", 6).desc_nulls_last(), F.col("movie_id").asc()).limit(k)
+           .agg(F.collect_list("movie_id").alias("ids")))
+    return users.select("user_id", F.explode(top.scalar()).alias("movie_id"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------
+
+QUALITY_LABELS_SQL = compose("SELECT * FROM ql", "ql")
+MOVIE_DOCUMENTS_SQL = compose("SELECT * FROM docs", "docs")
+USER_TEXT_SQL = compose("SELECT * FROM ut", "ut")
+MOVIE_TEXT_SQL = compose("SELECT * FROM mt", "mt")
+TEXT_PAIRS_SQL = compose("""
+SELECT p.user_id, p.movie_id, coalesce(u.text, 'focused on specific genres') AS user_text,
+       coalesce(m.text, '') AS movie_text
+FROM pairs p LEFT JOIN ut u ON u.user_id = p.user_id LEFT JOIN mt m ON m.movie_id = p.movie_id""",
+                         "pairs", "ut", "mt")
+TEXT_PAIR_SCORE_SQL = compose(r"""
+SELECT user_id, movie_id, 1.0 / (1.0 + exp(-greatest(-500, least(500, s)))) AS probability FROM (
+  SELECT p.user_id, p.movie_id,
+    len(list_intersect(
+      list_distinct(regexp_extract_all(lower(coalesce(u.text, 'focused on specific genres')), '[\p{L}\p{N}_]{2,}')),
+      list_distinct(regexp_extract_all(lower(coalesce(m.text, '')), '[\p{L}\p{N}_]{2,}')))) - 3 AS s
+  FROM pairs p LEFT JOIN ut u ON u.user_id = p.user_id LEFT JOIN mt m ON m.movie_id = p.movie_id)""",
+                               "pairs", "ut", "mt")
+EMBED_DOCUMENTS_SQL = compose(r"""
+SELECT d.movie_id,
+  CAST(CASE WHEN n.norm > 0
+       THEN list_transform(range(0, 64), lambda j: coalesce(c.m[j], 0) / n.norm)
+       ELSE list_transform(range(0, 64), lambda j: 0.0) END AS FLOAT[]) AS vector
+FROM docs d
+LEFT JOIN (SELECT movie_id, map(list(j), list(c)) AS m FROM cnt GROUP BY movie_id) c ON c.movie_id = d.movie_id
+LEFT JOIN (SELECT movie_id, sqrt(sum(c * c)) AS norm FROM cnt GROUP BY movie_id) n ON n.movie_id = d.movie_id""",
+                              "docs", extra={
+    "tok": r"SELECT movie_id, unnest(regexp_extract_all(lower(natural_doc), '[\p{L}\p{N}_]{2,}')) AS t FROM docs",
+    "cnt": """SELECT movie_id, CAST(('0x' || substr(md5(t), 1, 8)) AS BIGINT) % 64 AS j, count(*) AS c
+              FROM tok GROUP BY movie_id, j"""})
+
+
+# --- jobs over a data folder ---------------------------------------------
+
+def _catalog(spark: SparkSession, data_dir: str):
+    from recflow.sources.catalog import Catalog
+    return Catalog(spark, data_dir)
+
+
+def _wr(c):
+    from recflow.plans.features import weighted_rating
+    return weighted_rating(c.movies, c.links, c.title_ratings)
+
+
+def quality_labels_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality_labels(_wr(_catalog(spark, data_dir)))
+
+
+def movie_documents_of(c) -> DataFrame:
+    return movie_documents(c.raw.movies, c.movies, c.links, c.tags, c.crew, c.principals, c.people)
+
+
+def movie_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movie_documents_of(_catalog(spark, data_dir))
+
+
+def user_text_of(c) -> DataFrame:
+    from recflow.plans.features import favorite_people, user_profiles
+    return user_text(user_profiles(c.current, c.movies), c.tags,
+                     favorite_people(c.current, c.movies, c.links, c.crew, c.principals, c.people))
+
+
+def movie_text_of(c, wr: DataFrame | None = None) -> DataFrame:
+    return movie_text(c.movies, c.links, wr if wr is not None else _wr(c), c.tags, c.crew, c.principals, c.people)
+
+
+def user_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_text_of(_catalog(spark, data_dir))
+
+
+def movie_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return movie_text_of(_catalog(spark, data_dir))
+
+
+def candidate_pairs_of(c, wr: DataFrame | None = None) -> DataFrame:
+    """Every rater plus the unknown user 0, each with the 20 best movies by weighted rating."""
+    users = (c.current.select("user_id").distinct()
+             .unionByName(c.spark.range(1).select(F.lit(0).cast("bigint").alias("user_id"))).distinct())
+    return top_movie_pairs(users, wr if wr is not None else _wr(c))
+
+
+def text_pairs_of(c, pairs: DataFrame, wr: DataFrame | None = None) -> DataFrame:
+    return text_pairs(pairs, user_text_of(c), movie_text_of(c, wr))
+
+
+def text_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    c = _catalog(spark, data_dir)
+    wr = _wr(c)
+    return text_pairs_of(c, candidate_pairs_of(c, wr), wr)
+
+
+def text_pair_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return text_pair_scores(text_pairs_job(spark, data_dir))
+
+
+def embed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return embed_documents(movie_documents_job(spark, data_dir))
