@@ -67,3 +67,14 @@ def store_path(spark: SparkSession, *parts: str) -> str:
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder for one run of ``name`` under the store."""
     return store_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    The data lands in the shared checkpoint folder, so later stages and
+    retried tasks read it back instead of recomputing the whole plan, and
+    the loss of an executor does not lose it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
