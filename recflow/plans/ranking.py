@@ -46,7 +46,7 @@ def factor_candidates(user_factors: DataFrame, movie_factors: DataFrame, n: int)
     """Each user's ``n`` best movies by dot product, seen movies kept."""
     users = user_factors.select("user_id", F.col("vector").alias("uvec"))
     movies = movie_factors.select("movie_id", F.col("vector").alias("mvec"))
-    cand = blocked_top_k_pandas(users, movies, None, dot_scorer(), n, ["uvec"], ["mvec"])
+    cand = blocked_top_k_pandas(users, movies, None, dot_scorer(), n, ["uvec"], ["mvec"], digits=None)
     return top_n(cand, ["user_id"], [F.col("score").desc(), F.col("movie_id").asc()], n) \
         .select("user_id", "movie_id", "score")
 
