@@ -66,14 +66,17 @@ def weighted_rating(movies: DataFrame, links: DataFrame, title_ratings: DataFram
     The exact quantile interpolates linearly between order statistics; its
     aggregation buffer holds one counter per distinct vote count.  With
     ``approx`` a Greenwald-Khanna sketch of bounded size is used instead.
-    Both statistics come from one scalar subquery, evaluated once.
+    Both statistics come from one aggregate, evaluated once.
     """
     rows = scored_rows(movies, links, title_ratings)
     v = F.col("num_votes")
     m_expr = (F.percentile_approx(v, quantile, int(1 / APPROX_QUANTILE_ERROR)).cast("double") if approx
               else F.percentile(v, quantile))
-    stats = rows.select(F.struct(F.avg("average_rating").alias("c"), m_expr.alias("m"))).scalar()
-    c, m = stats.getField("c"), stats.getField("m")
+    # Two numbers for the whole catalog: fetched once and used as literals,
+    # which keeps every plan that reads the weighted rating small.
+    stats = rows.agg(F.avg("average_rating").alias("c"), m_expr.alias("m")).first()
+    c = F.lit(stats["c"]).cast("double")
+    m = F.lit(stats["m"]).cast("double")
     vv = v.cast("double")
     wr = F.when(vv + m != 0, vv / (vv + m) * F.col("average_rating") + m / (vv + m) * c)
     return rows.select("movie_id", "average_rating", "num_votes", wr.alias("weighted_rating"),
