@@ -29,10 +29,33 @@ def top_n(df: DataFrame, by: list[str], order: list[Column], n: int, rank_col: s
 
 
 def rank_within(df: DataFrame, by: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
+    """Row number within each ``by`` group (one sorted pass per group)."""
     w = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w))
 
 
+def global_rank(df: DataFrame, order: list[Column], by: list[str] = (), rank_col: str = "rank") -> DataFrame:
+    """Exact row number in ``order`` (within each ``by`` group) without a one-task window.
+
+    The rows are range-partitioned and sorted (``orderBy``), numbered with
+    ``zipWithIndex`` (one job counts each partition, then every partition
+    numbers its rows from its offset), and a group's numbers start from its
+    first position, found with a small grouped minimum.  No single task
+    ever holds a whole group.
+    """
+    from pyspark.sql import types as T
+    by = list(by)
+    spark = df.sparkSession
+    ordered = df.orderBy(*[F.col(c).asc() for c in by], *order)
+    schema = T.StructType(list(df.schema.fields) + [T.StructField("_pos", T.LongType(), False)])
+    numbered = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1])), schema)
+    if not by:
+        return numbered.withColumn(rank_col, F.col("_pos") + 1).drop("_pos")
+    first = numbered.groupBy(*by).agg(F.min("_pos").alias("_first"))
+    return (numbered.join(first, by).withColumn(rank_col, F.col("_pos") - F.col("_first") + 1)
+            .drop("_pos", "_first"))
+
+
 def top_n_by_score(df: DataFrame, n: int, user: str = "user_id", item: str = "movie_id",
                    score: str = "score") -> DataFrame:
     """Standard recommendation list: (user, item, score, rank) best first."""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recflow.operators.ratings import likes
-from recflow.operators.topn import rank_within, top_n
+from recflow.operators.topn import global_rank, top_n
 from recflow.plans.sqlparts import compose
 from recflow.sources.catalog import Catalog
 
@@ -85,8 +85,9 @@ def weighted_rating(movies: DataFrame, links: DataFrame, title_ratings: DataFram
 
 def ranked_by_weighted_rating(wr: DataFrame) -> DataFrame:
     """The global popularity list: (rank, movie_id, score), rank from 1."""
-    return (rank_within(wr.select("movie_id", F.col("weighted_rating").alias("score")), [],
-                        [F.round("score", 6).desc_nulls_last(), F.col("movie_id").asc()]))
+    return (global_rank(wr.select("movie_id", F.col("weighted_rating").alias("score")),
+                        [F.round("score", 6).desc_nulls_last(), F.col("movie_id").asc()])
+            .withColumn("rank", F.col("rank").cast("int")))
 
 
 def genre_leaderboard(wr: DataFrame, movies: DataFrame) -> DataFrame:
@@ -94,8 +95,8 @@ def genre_leaderboard(wr: DataFrame, movies: DataFrame) -> DataFrame:
     exploded = (wr.select("movie_id", "weighted_rating")
                 .join(movies.select("movie_id", F.array_distinct("genres").alias("g")), "movie_id")
                 .select(F.explode("g").alias("genre"), "movie_id", "weighted_rating"))
-    return rank_within(exploded, ["genre"],
-                       [F.round("weighted_rating", 6).desc_nulls_last(), F.col("movie_id").asc()]) \
+    return global_rank(exploded, [F.round("weighted_rating", 6).desc_nulls_last(), F.col("movie_id").asc()],
+                       by=["genre"]) \
         .select("genre", "movie_id", "weighted_rating", F.col("rank").cast("int").alias("rank"))
 
 

@@ -272,3 +272,16 @@ def test_export_round_trip(spark, tmp_path):
     assert [(r.user_id, r.movie_id, r.rating, r.timestamp) for r in back] == [(1, 10, 4.5, 1577836801)]
     header = [p for p in (tmp_path / "csv").iterdir() if p.name.endswith(".csv")][0].read_text().splitlines()[0]
     assert header == "userId,movieId,rating,timestamp"
+
+
+def test_ranged_row_number_equals_plain(spark, monkeypatch):
+    from recflow.operators import grouprank
+    monkeypatch.setattr(grouprank, "RANGE_ROWS", 9)
+    rng = random.Random(2)
+    rows = [(g, i, rng.randrange(40)) for g in (1, 2) for i in range(g * 60)]
+    df = spark.createDataFrame(rows, "g long, item long, k long")
+    got = {(r.g, r.item): r.rn for r in grouprank.ranged_row_number(df, "g", -F.col("k"), "item").collect()}
+    for g in (1, 2):
+        order = sorted([(-k, i) for gg, i, k in rows if gg == g])
+        for n, (_, i) in enumerate(order, start=1):
+            assert got[(g, i)] == n
