@@ -26,12 +26,15 @@ RATING_MAX = 5.0
 ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 BODY_SCHEMA = "user_id long, movie_id long, rating double, timestamp string"
 STATUSES = ("accepted", "malformed", "incomplete", "out_of_range")
+# Layout version of streaming outputs and checkpoints; a change of the
+# classification or of a state definition gets fresh folders.
+STATE_VERSION = "2"
 
 
 def classify(events: DataFrame) -> DataFrame:
     """Add ``status`` and the typed fields to raw (seq, arrived, body) rows.
 
-    * malformed: the body is not a JSON object;
+    * malformed: the body is not a JSON object (no object keys can be read);
     * incomplete: a field is missing or null, an id is not an integer, the
       rating is not a JSON number, or the time is not ISO-8601 with offset;
     * out_of_range: rating outside [1, 5];
@@ -39,19 +42,23 @@ def classify(events: DataFrame) -> DataFrame:
 
     Works on batch and streaming DataFrames alike (row-local expressions).
     """
-    as_map = F.from_json("body", "map<string,string>")
-    j = F.from_json("body", BODY_SCHEMA)
-    ts_text = j["timestamp"]
-    ts = F.when(ts_text.rlike(ISO_WITH_OFFSET), ts_text.try_cast("timestamp"))
-    rating = j["rating"]
-    status = (F.when(as_map.isNull(), F.lit("malformed"))
-              .when(j["user_id"].isNull() | j["movie_id"].isNull() | rating.isNull() | ts.isNull(),
+    # Parse once into columns; the status below reads the parsed columns, and
+    # Catalyst does not inline a non-trivial expression it would duplicate.
+    parsed = events.select("seq", "arrived", "body",
+                           F.json_object_keys("body").isNull().alias("_bad"),
+                           F.from_json("body", BODY_SCHEMA).alias("_j"))
+    parsed = parsed.select("seq", "arrived", "body", "_bad",
+                           F.col("_j.user_id").alias("user_id"), F.col("_j.movie_id").alias("movie_id"),
+                           F.col("_j.rating").alias("rating"), F.col("_j.timestamp").alias("_ts_text"))
+    ts_text = F.col("_ts_text")
+    parsed = parsed.withColumn("ts", F.when(ts_text.rlike(ISO_WITH_OFFSET), ts_text.try_cast("timestamp")))
+    rating = F.col("rating")
+    status = (F.when(F.col("_bad"), F.lit("malformed"))
+              .when(F.col("user_id").isNull() | F.col("movie_id").isNull() | rating.isNull() | F.col("ts").isNull(),
                     F.lit("incomplete"))
               .when((rating < RATING_MIN) | (rating > RATING_MAX), F.lit("out_of_range"))
               .otherwise(F.lit("accepted")))
-    return events.select("seq", "arrived", "body", status.alias("status"),
-                         j["user_id"].alias("user_id"), j["movie_id"].alias("movie_id"),
-                         rating.alias("rating"), ts.alias("ts"))
+    return parsed.select("seq", "arrived", "body", status.alias("status"), "user_id", "movie_id", "rating", "ts")
 
 
 def accepted_events(classified: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def event_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int
 def stream_home(spark: SparkSession, job: str, data_dir: str) -> str:
     """Folder of one streaming job over one source: checkpoint plus output tables."""
     key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return store_path(spark, "streams", f"{job}-{key}")
+    return store_path(spark, "streams", f"v{STATE_VERSION}", f"{job}-{key}")
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
