@@ -28,12 +28,6 @@ def top_n(df: DataFrame, by: list[str], order: list[Column], n: int, rank_col: s
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= n)
 
 
-def rank_within(df: DataFrame, by: list[str], order: list[Column], rank_col: str = "rank") -> DataFrame:
-    """Row number within each ``by`` group (one sorted pass per group)."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(rank_col, F.row_number().over(w))
-
-
 def global_rank(df: DataFrame, order: list[Column], by: list[str] = (), rank_col: str = "rank") -> DataFrame:
     """Exact row number in ``order`` (within each ``by`` group) without a one-task window.
 

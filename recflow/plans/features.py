@@ -153,7 +153,7 @@ def _name_token(prefix: str):
     return F.concat(F.lit(prefix), F.replace(F.lower("primary_name"), F.lit(" "), F.lit("")))
 
 
-def _ordered_join(pos_col: str, val_col: str, sep: str):
+def ordered_join(pos_col: str, val_col: str, sep: str):
     """Aggregate: values joined by ``sep`` in ascending ``pos_col`` order."""
     return F.array_join(F.transform(F.array_sort(F.collect_list(F.struct(pos_col, val_col))),
                                     lambda s: s[val_col]), sep)
@@ -202,7 +202,7 @@ def tag_rollups(tags: DataFrame) -> DataFrame:
            .unionByName(t.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id"), "tag", "ts"))
            .groupBy("kind", "id", "tag").agg(F.min("ts").alias("first_ts")))
     return (per.groupBy("kind", "id")
-            .agg(_ordered_join("first_ts", "tag", ", ").alias("tags"),
+            .agg(ordered_join("first_ts", "tag", ", ").alias("tags"),
                  F.count(F.lit(1)).alias("tag_count")))
 
 

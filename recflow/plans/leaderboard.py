@@ -22,11 +22,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recflow.operators.ratings import seen as seen_of
-from recflow.operators.topn import top_n
 from recflow.plans import content, factors, graph, ranking
 from recflow.plans.evaluation import K, evaluate_model, relevance_labels, user_holdout
-from recflow.plans.features import genre_leaderboard, like_labels, movie_features, user_features, weighted_rating
+from recflow.plans.features import like_labels, movie_features, user_features, weighted_rating
 from recflow.plans.popularity import genre_top_n, popular_sample, popular_top_n
 from recflow.plans.text import embed_documents, movie_documents_of, movie_text_of, user_text_of
 from recflow.session import materialize

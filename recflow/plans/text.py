@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recflow.plans.features import _ordered_join, movie_credits, movie_personnel, tag_rollups
+from recflow.plans.features import ordered_join, movie_credits, movie_personnel, tag_rollups
 from recflow.plans.sqlparts import compose
 
 
@@ -104,7 +104,7 @@ def movie_text(movies: DataFrame, links: DataFrame, wr: DataFrame, tags: DataFra
     starring = (movie_credits(movies, links, crew, principals, people, cast_max_order=3)
                 .filter(F.col("role") == "actor")
                 .select("movie_id", "pos", F.lower("primary_name").alias("nm"))
-                .groupBy("movie_id").agg(_ordered_join("pos", "nm", ", ").alias("stars")))
+                .groupBy("movie_id").agg(ordered_join("pos", "nm", ", ").alias("stars")))
     base = (movies.select("movie_id", "genres")
             .join(pers, "movie_id", "left")
             .join(starring, "movie_id", "left")

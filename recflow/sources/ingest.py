@@ -10,7 +10,6 @@ them as the nightly catalog load.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recflow.plans.sqlparts import compose
@@ -142,13 +141,3 @@ def catalog_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
                            T.StructField("rejected_count", T.LongType())])
     return spark.createDataFrame(rows, schema)
 
-
-def typed_catalog_counts(spark: SparkSession) -> DataFrame:
-    """Row counts of the typed tables currently in the store."""
-    parts = [spark.read.parquet(typed_table_path(spark, n)).select(F.lit(n).alias("table_name"),
-                                                                     F.count(F.lit(1)).alias("row_count"))
-             for n in INGEST_ORDER]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
