@@ -190,6 +190,48 @@ def start_trending(spark: SparkSession, data_dir: str):
     return _trending_stream(spark, data_dir, approx=False, trigger={"processingTime": TRENDING_REFRESH})[1]
 
 
+DAILY_SCHEMA = "day string, movie_id long, raters long"
+
+
+def windowed_trending_stream(spark: SparkSession, data_dir: str, trigger: dict | None = None):
+    """Daily trending as a stream with state bounded by event time.
+
+    A watermark of ``LATE_AFTER_DAYS`` days drops late events and lets the
+    state of finished days be evicted; distinct raters per (UTC day, movie)
+    are exact sets inside that state.  Spark advances the watermark per
+    micro-batch (the greatest event time of earlier batches minus the
+    delay), so lateness is judged against earlier batches, the streaming
+    form of the per-event rule of :func:`late_flags`.  Each batch appends
+    its changed (day, movie) counts to a change log; the number of dropped
+    late events is read from the query progress.
+    Returns (home, query).
+    """
+    home = stream_home(spark, "windowed_trending", data_dir)
+    acc = _accepted_stream(spark, data_dir).withWatermark("ts", f"{LATE_AFTER_DAYS} days")
+    counts = (acc.groupBy(F.window("ts", "1 day").alias("w"), "movie_id")
+              .agg(F.size(F.collect_set("user_id")).cast("long").alias("raters"))
+              .select(F.date_format("w.start", "yyyy-MM-dd").alias("day"), "movie_id", "raters"))
+    query = _run(counts, home, "update", lambda df, bid: write_batch(df, f"{home}/changes", bid), trigger)
+    return home, query
+
+
+def daily_ranking(spark: SparkSession, home: str, size: int = TRENDING_SIZE) -> DataFrame:
+    """Current per-day top movies from the daily change log (newest count per key)."""
+    changes = read_batches(spark, f"{home}/changes", DAILY_SCHEMA + ", batch_id long")
+    latest = changes.groupBy("day", "movie_id").agg(F.max_by("raters", "batch_id").alias("raters"))
+    ranked = top_n(latest, ["day"], [F.col("raters").desc(), F.col("movie_id").asc()], size)
+    return ranked.select("day", "movie_id", "raters", F.col("rank").cast("int"))
+
+
+def dropped_late_events(query) -> int:
+    """Late rows dropped by the watermark over the query's recent progress."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in getattr(progress, "stateOperators", None) or []:
+            total += int(getattr(op, "numRowsDroppedByWatermark", 0) or 0)
+    return total
+
+
 # --- jobs over a data folder ---------------------------------------------
 
 def rated_set_job(spark: SparkSession, data_dir: str) -> DataFrame:
