@@ -118,14 +118,20 @@ def favorite_genre(current: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def user_profiles(current: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per rater: favourite genre, number of liked genres, top three genres with counts."""
+    """Per rater: favourite genre, number of liked genres, top three genres with counts.
+
+    One grouped pass over the (user, genre) counts: a user has at most one
+    row per genre of the catalog's genre vocabulary, so the per-user list
+    that is sorted for the top three is bounded by that vocabulary, not by
+    the user's history.
+    """
     counts = liked_genre_counts(current, movies)
-    top3 = top_n(counts, ["user_id"], [F.col("genre_count").desc(), F.col("genre").asc()], 3)
-    agg = (top3.groupBy("user_id")
-           .agg(F.sort_array(F.collect_list(F.struct("rank", "genre", "genre_count"))).alias("_t")))
-    diversity = counts.groupBy("user_id").agg(F.count(F.lit(1)).alias("genre_diversity"))
+    agg = counts.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("genre_diversity"),
+        F.slice(F.sort_array(F.collect_list(F.struct((-F.col("genre_count")).alias("_neg"), "genre",
+                                                     "genre_count"))), 1, 3).alias("_t"))
     raters = current.select("user_id").distinct()
-    return (raters.join(agg, "user_id", "left").join(diversity, "user_id", "left")
+    return (raters.join(agg, "user_id", "left")
             .select("user_id",
                     F.col("_t")[0]["genre"].alias("favorite_genre"),
                     F.coalesce("genre_diversity", F.lit(0)).cast("bigint").alias("genre_diversity"),
@@ -140,8 +146,11 @@ def user_features(current: DataFrame, movies: DataFrame) -> DataFrame:
         F.avg("rating").alias("user_avg_rating"),
         F.count(F.lit(1)).alias("user_rating_count"),
         F.coalesce(F.stddev_samp("rating"), F.lit(0.0)).alias("user_rating_stddev"))
-    prof = user_profiles(current, movies).select("user_id", "favorite_genre",
-                                                 F.col("genre_diversity").alias("user_genre_diversity"))
+    counts = liked_genre_counts(current, movies)
+    prof = counts.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("user_genre_diversity"),
+        F.min(F.struct((-F.col("genre_count")).alias("_neg"), "genre")).alias("_f")) \
+        .select("user_id", F.col("_f.genre").alias("favorite_genre"), "user_genre_diversity")
     return stats.join(prof, "user_id", "left").select(
         "user_id", "user_avg_rating", "user_rating_count", "user_rating_stddev", "favorite_genre",
         F.coalesce("user_genre_diversity", F.lit(0)).cast("bigint").alias("user_genre_diversity"))
