@@ -32,9 +32,12 @@ def load_ratings(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     Valid rows keep duplicates, re-ratings and unknown movies; valid plus
     quarantined rows equal the input rows.
     """
-    tagged = raw.select("user_id", "movie_id", "rating", "ts", rating_reject_reason().alias("reason"))
-    valid = tagged.filter(F.col("reason").isNull()).drop("reason")
-    quarantine = tagged.filter(F.col("reason").isNotNull())
+    r, ts = F.col("rating"), F.col("ts")
+    # Plain comparisons, so the scan receives them as pushed Parquet filters.
+    ok = r.isNotNull() & (r >= 0.5) & (r <= 5.0) & ts.isNotNull()
+    valid = raw.filter(ok).select("user_id", "movie_id", "rating", "ts")
+    quarantine = (raw.select("user_id", "movie_id", "rating", "ts", rating_reject_reason().alias("reason"))
+                  .filter(F.col("reason").isNotNull()))
     return valid, quarantine
 
 
