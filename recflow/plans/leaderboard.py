@@ -40,7 +40,7 @@ def _cut(recs: DataFrame, n: int) -> DataFrame:
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """(model, metrics, users) per configuration sorted by nDCG, plus ``best_for`` naming metric leaders."""
-    c = Catalog(spark, data_dir)
+    c = Catalog(spark, data_dir, reuse=True)
     split = materialize(user_holdout(relevance_labels(c.current)))
     truth = split.filter((F.col("split") == "test") & (F.col("label") == 1)).select("user_id", "movie_id")
     seen = split.filter(F.col("split") == "train").select("user_id", "movie_id")

@@ -12,11 +12,17 @@ from recflow.sources.raw import Tables
 
 
 class Catalog:
-    """Typed tables of a data folder.  Every attribute is a lazy DataFrame."""
+    """Typed tables of a data folder.  Every attribute is a lazy DataFrame.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    With ``reuse``, the current ratings (read by many branches of the larger
+    jobs) are computed once and checkpointed on first use, so each branch
+    reads them back instead of aggregating the rating history again.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, reuse: bool = False):
         self.spark = spark
         self.data_dir = data_dir
+        self.reuse = reuse
         self.raw = Tables(spark, data_dir)
 
     @cached_property
@@ -27,7 +33,11 @@ class Catalog:
     @cached_property
     def current(self) -> DataFrame:
         """One current rating per (user, movie)."""
-        return current_ratings(self.ratings)
+        cur = current_ratings(self.ratings)
+        if self.reuse:
+            from recflow.session import materialize
+            cur = materialize(cur)
+        return cur
 
     @cached_property
     def movies(self) -> DataFrame:
