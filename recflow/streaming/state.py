@@ -118,11 +118,17 @@ def late_flags(accepted: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
     return ev.withColumn("late", late).drop("_b", "_in", "_prev")
 
 
+def utc_day(ts) -> F.Column:
+    """'YYYY-MM-DD' of the UTC calendar day of an instant, whatever the session time zone."""
+    days = F.floor(F.unix_micros(F.col(ts) if isinstance(ts, str) else ts) / F.lit(86_400_000_000)).cast("int")
+    return F.date_format(F.date_from_unix_date(days), "yyyy-MM-dd")
+
+
 def windowed_trending_batch(accepted: DataFrame, size: int = TRENDING_SIZE) -> tuple[DataFrame, DataFrame]:
     """(ranking per UTC day, late-event count) for on-time events."""
     flagged = late_flags(accepted)
     on_time = flagged.filter(~F.col("late"))
-    raters = (on_time.select(F.date_format("ts", "yyyy-MM-dd").alias("day"), "movie_id", "user_id").distinct()
+    raters = (on_time.select(utc_day("ts").alias("day"), "movie_id", "user_id").distinct()
               .groupBy("day", "movie_id").agg(F.count(F.lit(1)).alias("raters")))
     ranked = top_n(raters, ["day"], [F.col("raters").desc(), F.col("movie_id").asc()], size)
     late = flagged.filter(F.col("late")).agg(F.count(F.lit(1)).alias("late_events"))
@@ -210,7 +216,7 @@ def windowed_trending_stream(spark: SparkSession, data_dir: str, trigger: dict |
     acc = _accepted_stream(spark, data_dir).withWatermark("ts", f"{LATE_AFTER_DAYS} days")
     counts = (acc.groupBy(F.window("ts", "1 day").alias("w"), "movie_id")
               .agg(F.size(F.collect_set("user_id")).cast("long").alias("raters"))
-              .select(F.date_format("w.start", "yyyy-MM-dd").alias("day"), "movie_id", "raters"))
+              .select(utc_day("w.start").alias("day"), "movie_id", "raters"))
     query = _run(counts, home, "update", lambda df, bid: write_batch(df, f"{home}/changes", bid), trigger)
     return home, query
 

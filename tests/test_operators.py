@@ -285,3 +285,14 @@ def test_ranged_row_number_equals_plain(spark, monkeypatch):
         order = sorted([(-k, i) for gg, i, k in rows if gg == g])
         for n, (_, i) in enumerate(order, start=1):
             assert got[(g, i)] == n
+
+
+def test_utc_day_ignores_session_zone(spark):
+    from recflow.streaming.state import utc_day
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = spark.createDataFrame([(dt.datetime(2025, 1, 2, 3, 0, tzinfo=UTC),)], "ts timestamp")
+        assert df.select(utc_day("ts")).first()[0] == "2025-01-02"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
