@@ -296,3 +296,18 @@ def test_utc_day_ignores_session_zone(spark):
         assert df.select(utc_day("ts")).first()[0] == "2025-01-02"
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_global_rank_both_paths(spark, monkeypatch, limit):
+    from recflow.operators import topn
+    monkeypatch.setattr(topn, "SINGLE_TASK_RANK_ROWS", limit)
+    rng = random.Random(5)
+    rows = [(g, i, float(rng.randrange(20))) for g in ("a", "b") for i in range(50)]
+    df = spark.createDataFrame(rows, "g string, item long, s double").repartition(4)
+    got = {(r.g, r.item): r.rank for r in
+           topn.global_rank(df, [F.col("s").desc(), F.col("item").asc()], by=["g"]).collect()}
+    for g in ("a", "b"):
+        order = sorted([(-s, i) for gg, i, s in rows if gg == g])
+        for n, (_, i) in enumerate(order, start=1):
+            assert got[(g, i)] == n
