@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,38 +29,37 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder jobs write persisted tables and checkpoints under.
+    """The shared folder that lineage cuts are written under.
 
-    It is ``spark.checkpoint.dir`` when the cluster names one.  Otherwise a
+    It is ``spark.checkpoint.dir`` when the session names one.  Otherwise a
     folder inside the session's warehouse (``spark.sql.warehouse.dir``, the
-    cluster's shared table location) is used and registered as the
-    checkpoint folder, so lineage cuts and written tables never land on a
-    machine-local temporary folder.
+    shared table location) is registered as the checkpoint folder, so nothing
+    lands in a machine-local temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        root = warehouse.rstrip("/") + "/_recflow_checkpoints"
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, local_default: str) -> str:
-    """Use the configured checkpoint folder, or ``local_default`` if none is set."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        os.makedirs(local_default, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", local_default)
-        spark.sparkContext.setCheckpointDir(local_default)
-        root = local_default
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(root)
+        return root.rstrip("/")
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(_warehouse(spark) + "/_recflow_checkpoints")
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+def _warehouse(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
 def store_path(spark: SparkSession, *parts: str) -> str:
-    """A path under the shared store: ``<checkpoint dir>/recflow-store/<parts>``."""
-    return "/".join([checkpoint_root(spark), STORE_SUBDIR, *parts])
+    """A path under the shared store, which outlives the session.
+
+    The store is ``spark.recflow.store.dir`` when set, else a folder in
+    ``spark.checkpoint.dir``, else one in the warehouse.  Spark's own
+    checkpoint folder gets a new name in each session, so it is not used.
+    """
+    root = (spark.conf.get("spark.recflow.store.dir", None)
+            or spark.conf.get("spark.checkpoint.dir", None) or _warehouse(spark))
+    return "/".join([root.rstrip("/"), STORE_SUBDIR, *parts])
 
 
 def run_path(spark: SparkSession, name: str) -> str:
