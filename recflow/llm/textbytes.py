@@ -27,11 +27,8 @@ for _first, _last in ("09", "AZ", "az"):
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
-_random = np.random.default_rng(20240607)
-_BYTE = _random.integers(0, 2**64, 256, np.uint64)
-_PLACES = 1 << 12
-_PLACE = _random.integers(0, 2**64, _PLACES, np.uint64) | np.uint64(1)
-_PIECE = 1 << 20
+#: Keeps the first n bytes of eight, n from 0 to 8.
+_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -88,21 +85,21 @@ def words(data: np.ndarray, offsets: np.ndarray, parting: np.ndarray = SPACE) ->
     last = inside[:-1] & ~inside[1:]
     last[edges - 1] = inside[edges - 1]
     end = np.flatnonzero(last) + 1
-    lengths = end - start
-    # hash whole words in pieces of bounded size
-    total = np.concatenate([[0], np.cumsum(lengths)])
-    hashes = np.empty(len(start), np.uint64)
-    at = 0
-    while at < len(start):
-        to = max(at + 1, int(np.searchsorted(total, total[at] + _PIECE, "right")) - 1)
-        n, begins = lengths[at:to], total[at:to] - total[at]
-        place = np.arange(total[to] - total[at]) - np.repeat(begins, n)
-        value = _BYTE[LOWER[data[place + np.repeat(start[at:to], n)]]] * _PLACE[place & (_PLACES - 1)]
-        if n.max() > _PLACES:
-            value *= (2 * (place >> 12) + 1).astype(np.uint64)
-        hashes[at:to] = np.add.reduceat(value, begins)
-        at = to
-    return Words(start, end, mix(hashes + lengths.astype(np.uint64)), np.searchsorted(start, offsets))
+    return Words(start, end, _hashes(LOWER[data], start, end - start), np.searchsorted(start, offsets))
+
+
+def _hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Hash the bytes of every word, eight at a time."""
+    padded = np.append(data, np.zeros(8, np.uint8))
+    eights = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
+    out = mix(length.astype(np.uint64))
+    left, read = np.arange(len(start)), 0
+    while len(left):
+        part = eights[start[left] + read] & _FIRST[np.minimum(length[left] - read, 8)]
+        out[left] = mix(out[left] * np.uint64(0x9E3779B97F4A7C15) + part)
+        read += 8
+        left = left[length[left] > read]
+    return out
 
 
 def shingles(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
