@@ -28,7 +28,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
 #: Keeps the first n bytes of eight, n from 0 to 8.
-_FIRST = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
+FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -95,7 +95,7 @@ def _hashes(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarr
     out = mix(length.astype(np.uint64))
     left, read = np.arange(len(start)), 0
     while len(left):
-        part = eights[start[left] + read] & _FIRST[np.minimum(length[left] - read, 8)]
+        part = eights[start[left] + read] & FIRST_BYTES[np.minimum(length[left] - read, 8)]
         out[left] = mix(out[left] * np.uint64(0x9E3779B97F4A7C15) + part)
         read += 8
         left = left[length[left] > read]
