@@ -169,6 +169,16 @@ def group_copies(docs: DataFrame, run: int = WORDS, similar: int = SIMILAR) -> D
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
 
 
+def without_copies(docs: DataFrame, run: int = WORDS, similar: int = SIMILAR) -> DataFrame:
+    """One document of each group, the one with the smallest id, with its own columns.
+
+    Documents without an id or without words all stay.  Rows that share an id
+    stay or go together.
+    """
+    dropped = group_copies(docs, run, similar).where("doc_id <> component_id").select(F.col("doc_id").alias("_id"))
+    return docs.join(dropped, docs["doc_id"] == dropped["_id"], "left_anti")
+
+
 def near_copies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-copies of every document of a folder: four-word runs, 80% of them shared."""
     groups = group_copies(spark.read.parquet(f"{data_dir}/documents.parquet"), run=4)

@@ -86,22 +86,21 @@ def _around(data: np.ndarray, at: np.ndarray, begin: np.ndarray, end: np.ndarray
     return out
 
 
-_ANCHOR = pa.struct([("key", pa.int64()), ("around", pa.int64()), ("at", pa.int32()), ("gap", pa.int32())])
+_ANCHOR = pa.struct([("key", pa.int64()), ("around", pa.int64()), ("at", pa.int32())])
 
 
-@F.arrow_udf(T.ArrayType(T.StructType().add("key", "long").add("around", "long").add("at", "integer").add("gap", "integer")))
+@F.arrow_udf(T.ArrayType(T.StructType().add("key", "long").add("around", "long").add("at", "integer")))
 def anchors(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """A text's anchors: key, hash of the surroundings, position, and distance from the anchor before."""
+    """A text's anchors: key, hash of the surroundings, and position."""
     for column in parts:
-        fields, counts = [[np.empty(0, t) for t in (np.int64, np.int64, np.int32, np.int32)]], [np.zeros(1, np.int64)]
+        fields, counts = [[np.empty(0, t) for t in (np.int64, np.int64, np.int32)]], [np.zeros(1, np.int64)]
         for first, last in slices(column):
             data, offsets = text_bytes(column.slice(first, last - first))
             at, key = find_anchors(data, offsets)
             row = np.searchsorted(offsets, at, "right") - 1
             begin, end = offsets[row], offsets[row + 1]
-            gap = np.minimum(at - np.append(-LENGTH, at[:-1])[:len(at)], at - begin + 1)
             fields.append([key.view(np.int64), _around(data, at, begin, end).view(np.int64),
-                           (at - begin).astype(np.int32), np.minimum(gap, REACH + 1).astype(np.int32)])
+                           (at - begin).astype(np.int32)])
             counts.append(np.bincount(row, minlength=last - first))
         flat = pa.StructArray.from_arrays([pa.array(np.concatenate(f)) for f in zip(*fields, strict=True)], fields=list(_ANCHOR))
         yield pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(counts)).astype(np.int32)), flat)
@@ -120,13 +119,12 @@ def surroundings(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arra
 
 @F.arrow_udf(T.ArrayType(T.StructType().add("string", "long").add("start", "integer")))
 def strings_at(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    """Hashes of the strings of LENGTH bytes whose first anchor is one of some (position, gap)."""
+    """Hashes and starts of the strings of LENGTH bytes that hold the key at one of some positions."""
     for texts, places in parts:
         out = []
-        for text, spots in zip(texts, places, strict=True):
+        for text, at in zip(texts, places, strict=True):
             data = np.frombuffer(text.as_buffer() if text.is_valid else b"", np.uint8)
-            starts = [np.arange(max(0, s["at"] - min(s["gap"] - 1, REACH)), min(s["at"], len(data) - LENGTH) + 1)
-                      for s in spots.as_py()]
+            starts = [np.arange(max(0, p - REACH), min(p, len(data) - LENGTH) + 1) for p in at.as_py()]
             start = np.unique(np.concatenate([np.empty(0, np.int64), *starts])).astype(np.int64)
             eights, value = _eights(data), np.zeros(len(start), np.uint64)
             for j in range(0, LENGTH, 8):
@@ -244,7 +242,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     marked = (found.join(known, ["key", "around"])
               # of repeated surroundings one copy is enough to compare others with
               .where((F.col("times") > 1) | (F.col("kinds") > 1))
-              .select("doc_id", "mark", "at", "gap", "key", (F.col("times") > 1).alias("settled"),
+              .select("doc_id", "mark", "at", "key", (F.col("times") > 1).alias("settled"),
                       ((F.col("fewest") == 1) & place.eqNullSafe(F.col("sample"))).alias("open"),
                       (F.col("kinds") > GROUP).alias("hot")))
     marked = materialize(marked)
@@ -253,7 +251,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     def asked(rows: DataFrame) -> DataFrame:
         """Texts that hold some of the open anchors, with these."""
-        lists = rows.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("at", "gap", "key")).alias("spots"))
+        lists = rows.groupBy("doc_id", "mark").agg(F.collect_list(F.struct("at", "key")).alias("spots"))
         same = keyed["doc_id"].eqNullSafe(lists["doc_id"]) & (keyed["mark"] == lists["mark"])
         return keyed.join(lists, same).select(keyed["doc_id"], keyed["mark"], "text", "spots")
 
@@ -265,7 +263,7 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     hot = marked.where("open and hot")
     spans = settled.unionAll(compared)
     if not hot.isEmpty():
-        strings = asked(hot).select("doc_id", "mark", F.inline(strings_at("text", "spots")))
+        strings = asked(hot).select("doc_id", "mark", F.inline(strings_at("text", F.col("spots.at"))))
         again = strings.groupBy("string").agg(F.count("*").alias("times")).where("times > 1")
         spans = spans.unionAll(strings.join(again, "string").select(
             "doc_id", "mark", F.col("start").alias("first"), (F.col("start") + LENGTH).alias("last")))
