@@ -9,9 +9,9 @@ their full sets.  Linked documents form components.
 Large groups cost time in proportion to their size, not to its square:
 
 * Documents with equal sets are one document from the start.
-* A document leaves out up to ``LEFT_OUT`` of its most frequent values.  Two
-  near-copies share far more, so lists of common passages shrink to documents
-  that consist of little else.
+* Near-copies share most of their values, so each document posts only its
+  rarest ones, as many as must hold ``SHARED`` common ones.  Lists of common
+  passages shrink to documents that consist of little else.
 * Twice, every list compares its members with one leader only.  Then just
   members of different components meet each other, so no link is lost.
 
@@ -37,9 +37,10 @@ from recflow.session import materialize
 WORDS = 5
 SIMILAR = 80
 SKETCH = 48
-LEFT_OUT = 20
 #: Near-copies share at least so many posted values.
-SHARED = 4
+SHARED = 3
+#: Standard deviations by which two sketches may share fewer values than their sets let expect.
+DEVIATIONS = 5.0
 #: The sketches' estimate may fall short of the true similarity by this much.
 DOUBT = 0.3
 
@@ -113,10 +114,12 @@ def group_copies(docs: DataFrame, run: int = WORDS, similar: int = SIMILAR) -> D
     shared = posted.join(often, "value")
     rarest = Window.partitionBy("node", "mark").orderBy("times", "value")
     values = F.least(F.col("n"), F.lit(SKETCH))
+    # Small sets are known in full; larger ones are samples of SKETCH values of the union.
+    share = similar / 100
+    doubt = DEVIATIONS * F.sqrt(SKETCH * share * (1 - share) * (1 - SKETCH * share / F.greatest("n", F.lit(SKETCH))))
+    common = F.when(F.col("n") <= SKETCH, F.ceil(F.col("n") * similar / 100)).otherwise(F.floor(SKETCH * share - doubt))
     rank = F.row_number().over(rarest) + values - F.count("*").over(Window.partitionBy("node", "mark"))
-    # Small sets are known in full: they must share every value that makes them similar.
-    listed = materialize(shared.withColumn("_rank", rank)
-                         .where((F.col("n") < SKETCH) | (F.col("_rank") <= SKETCH - LEFT_OUT))
+    listed = materialize(shared.withColumn("_rank", rank).where(F.col("_rank") <= values - common + SHARED)
                          .select("value", "node", "mark", "n"))
     wanted = listed.select("node", "mark").distinct()
     texts = docs.select("doc_id", "text").join(wanted.select("node").distinct(), F.col("doc_id") == F.col("node"))
@@ -127,10 +130,14 @@ def group_copies(docs: DataFrame, run: int = WORDS, similar: int = SIMILAR) -> D
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Of candidate pairs (structs ``l`` and ``r`` of node and mark) those that are similar."""
-        side = {c: texts.select(F.struct("node", "mark").alias(c), F.struct("sketch", "text").alias(f"_{o}"))
-                for c, o in (("l", "a"), ("r", "b"))}
-        return materialize(pairs.join(side["l"], "l").join(side["r"], "r").where(_estimate(similar))
-                           .where(linked("_a.text", "_b.text")).select(F.col("l").alias("a"), F.col("r").alias("b")))
+        def sides(pairs: DataFrame, part: str) -> DataFrame:
+            for side, name in (("l", "_a"), ("r", "_b")):
+                pairs = pairs.join(texts.select(F.struct("node", "mark").alias(side), F.struct(part).alias(name)), side)
+            return pairs
+
+        likely = sides(pairs, "sketch").where(_estimate(similar)).select("l", "r")
+        return materialize(sides(likely, "text").where(linked("_a.text", "_b.text"))
+                           .select(F.col("l").alias("a"), F.col("r").alias("b")))
 
     def near(a: str, b: str) -> Column:
         return (F.least(a, b) * 100 >= F.greatest(a, b) * similar)
