@@ -2,7 +2,7 @@
 
 A document is the set of its distinct word runs.  Its sketch holds the
 ``SKETCH`` smallest hashes of the set.  Inverted lists of these values bring
-documents together that share some; the sketches' union estimates the
+documents together that share some, if the parities of their sets allow it; the sketches' union estimates the
 similarity and drops clearly different pairs; the others are compared on
 their full sets.  Linked documents form components.
 
@@ -12,8 +12,10 @@ Large groups cost time in proportion to their size, not to its square:
 * Near-copies share most of their values, so each document posts only its
   rarest ones, as many as must hold ``SHARED`` common ones.  Lists of common
   passages shrink to documents that consist of little else.
-* Twice, every list compares its members with one leader only.  Then just
-  members of different components meet each other, so no link is lost.
+* First every list compares its members with one leader only, the document
+  with the most usual values, which is the original of a group of edited
+  copies; then with another one.  After that just members of different
+  components meet each other, so no link is lost.
 
 Texts are lower-cased (A-Z) and parted at ASCII white space.  A text of fewer
 words than a run is one run; null and blank texts are linked with nothing.
@@ -43,6 +45,8 @@ SHARED = 3
 DEVIATIONS = 5.0
 #: The sketches' estimate may fall short of the true similarity by this much.
 DOUBT = 0.3
+#: 64-bit words of a set's parity: each hash flips one bit.
+PARITY = 8
 
 
 def _sets(column: pa.Array, run: int) -> Iterator[np.ndarray]:
@@ -54,21 +58,23 @@ def _sets(column: pa.Array, run: int) -> Iterator[np.ndarray]:
 
 
 def sketch_of(run: int) -> Callable[[str], Column]:
-    """A column function: text to the size of its set, a fingerprint of the set, and its smallest hashes."""
+    """A column function: text to the size of its set, a fingerprint, its parity and its smallest hashes."""
 
-    @F.arrow_udf("n long, mark long, sketch array<long>")
+    @F.arrow_udf("n long, mark long, parity array<long>, sketch array<long>")
     def sketch(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in parts:
-            sizes, marks, kept = [], [], []
+            sizes, marks, odd, kept = [], [], [], []
             for one in _sets(column, run):
                 sizes.append(len(one))
                 marks.append(int(mix(one ^ np.uint64(0x5851F42D4C957F2D)).sum().view(np.int64)))
+                flips = np.bincount((one % np.uint64(64 * PARITY)).astype(np.int64), minlength=64 * PARITY)
+                odd.append(np.packbits(flips.astype(np.uint8) & 1).view(np.int64))
                 kept.append(one[:SKETCH].view(np.int64))
             bounds = np.concatenate([[0], np.cumsum([len(k) for k in kept])]).astype(np.int32)
             flat = np.concatenate([np.empty(0, np.int64), *kept])
             yield pa.StructArray.from_arrays(
-                [pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))], ["n", "mark", "sketch"])
+                [pa.array(sizes, pa.int64()), pa.array(marks, pa.int64()), pa.array([o.tolist() for o in odd], pa.list_(pa.int64())),
+                 pa.ListArray.from_arrays(pa.array(bounds), pa.array(flat))], ["n", "mark", "parity", "sketch"])
 
     return sketch
 
@@ -103,13 +109,14 @@ def _unsigned(values: str) -> Column:
 def group_copies(docs: DataFrame, run: int = WORDS, similar: int = SIMILAR) -> DataFrame:
     """doc_id, n_shingles, mark and component_id of every row; the component is its smallest linked id."""
     found = docs.select("doc_id", sketch_of(run)("text").alias("s")).select(
-        "doc_id", "s.n", "s.mark", _unsigned("s.sketch").alias("sketch"))
+        "doc_id", "s.n", "s.mark", "s.parity", _unsigned("s.sketch").alias("sketch"))
     usable = found.where(F.col("doc_id").isNotNull() & (F.col("n") > 0))
     # One document for each distinct set: ``node`` is its smallest id.
     sets = materialize(usable.groupBy("n", "mark", F.col("sketch")[0].alias("least"))
-                       .agg(F.min("doc_id").alias("node"), F.any_value("sketch").alias("sketch")))
+                       .agg(F.min("doc_id").alias("node"), F.any_value("sketch").alias("sketch"),
+                            F.any_value("parity").alias("parity")))
 
-    posted = sets.select("node", "mark", "n", F.explode("sketch").alias("value"))
+    posted = sets.select("node", "mark", F.struct("n", "parity").alias("size"), "n", F.explode("sketch").alias("value"))
     often = posted.groupBy("value").agg(F.count("*").alias("times")).where("times > 1")
     shared = posted.join(often, "value")
     rarest = Window.partitionBy("node", "mark").orderBy("times", "value")
@@ -119,8 +126,9 @@ def group_copies(docs: DataFrame, run: int = WORDS, similar: int = SIMILAR) -> D
     doubt = DEVIATIONS * F.sqrt(SKETCH * share * (1 - share) * (1 - SKETCH * share / F.greatest("n", F.lit(SKETCH))))
     common = F.when(F.col("n") <= SKETCH, F.ceil(F.col("n") * similar / 100)).otherwise(F.floor(SKETCH * share - doubt))
     rank = F.row_number().over(rarest) + values - F.count("*").over(Window.partitionBy("node", "mark"))
-    listed = materialize(shared.withColumn("_rank", rank).where(F.col("_rank") <= values - common + SHARED)
-                         .select("value", "node", "mark", "n"))
+    usual = F.sum("times").over(Window.partitionBy("node", "mark"))
+    listed = materialize(shared.select("*", rank.alias("_rank"), usual.alias("usual"))
+                         .where(F.col("_rank") <= values - common + SHARED).select("value", "node", "mark", "size", "usual"))
     wanted = listed.select("node", "mark").distinct()
     texts = docs.select("doc_id", "text").join(wanted.select("node").distinct(), F.col("doc_id") == F.col("node"))
     texts = materialize(texts.select("node", "text", sketch_of(run)("text").alias("s"))
@@ -139,29 +147,32 @@ def group_copies(docs: DataFrame, run: int = WORDS, similar: int = SIMILAR) -> D
         return materialize(sides(likely, "text").where(linked("_a.text", "_b.text"))
                            .select(F.col("l").alias("a"), F.col("r").alias("b")))
 
-    def near(a: str, b: str) -> Column:
-        return (F.least(a, b) * 100 >= F.greatest(a, b) * similar)
+    def near() -> Column:
+        """Whether sizes and parities allow the similarity; differing bits never outnumber differing members."""
+        a, b = F.col("size.n"), F.col("_size.n")
+        bits = sum(F.bit_count(F.col("size.parity")[i].bitwiseXOR(F.col("_size.parity")[i])) for i in range(PARITY))
+        return (F.least(a, b) * 100 >= F.greatest(a, b) * similar) & (bits * (100 + similar) <= (a + b) * (100 - similar))
 
     one = F.struct("node", "mark")
     links, roots = None, None
-    for seed in (1, 2, None):
-        members = listed.select("value", "n", one.alias("r"))
+    for leader in (-F.col("usual"), F.xxhash64("r"), None):
+        members = listed.select("value", "size", "usual", one.alias("r"))
         if roots is None:
             members = members.withColumn("root", F.col("r"))
         else:
             members = (members.join(roots.withColumnRenamed("root", "_root"), F.col("r") == F.col("node"), "left")
-                       .select("value", "n", "r", F.coalesce("_root", "r").alias("root")))
+                       .select("value", "size", "usual", "r", F.coalesce("_root", "r").alias("root")))
         apart = F.col("root") != F.col("_root")
-        if seed:
-            order = F.struct(F.xxhash64("r", F.lit(seed)), F.col("r"), F.col("n"), F.col("root"))
+        if leader is not None:
+            order = F.struct(leader, F.col("r"), F.col("size"), F.col("root"))
             heads = (members.groupBy("value").agg(F.min(order).alias("h"))
-                     .select("value", F.col("h.r").alias("l"), F.col("h.n").alias("_n"), F.col("h.root").alias("_root")))
-            met = members.join(heads, "value").where(apart & near("n", "_n"))
+                     .select("value", F.col("h.r").alias("l"), F.col("h.size").alias("_size"), F.col("h.root").alias("_root")))
+            met = members.join(heads, "value").where(apart & near())
         else:
             mixed = members.groupBy("value").agg(F.min("root").alias("_x"), F.max("root").alias("_y")).where("_x <> _y")
             members = members.join(mixed.select("value"), "value", "left_semi")
-            others = members.select("value", F.col("r").alias("l"), F.col("n").alias("_n"), F.col("root").alias("_root"))
-            met = members.join(others, "value").where(apart & near("n", "_n") & (F.col("l") < F.col("r")))
+            others = members.select("value", F.col("r").alias("l"), F.col("size").alias("_size"), F.col("root").alias("_root"))
+            met = members.join(others, "value").where(apart & near() & (F.col("l") < F.col("r")))
         pairs = met.groupBy("l", "r").agg(F.count("*").alias("_met")).where(F.col("_met") >= SHARED).select("l", "r")
         new = verified(pairs)
         links = new if links is None else links.unionAll(new)
