@@ -28,7 +28,7 @@ BODY_SCHEMA = "user_id long, movie_id long, rating double, timestamp string"
 STATUSES = ("accepted", "malformed", "incomplete", "out_of_range")
 # Layout version of streaming outputs and checkpoints; a change of the
 # classification or of a state definition gets fresh folders.
-STATE_VERSION = "2"
+STATE_VERSION = "3"
 
 
 def classify(events: DataFrame) -> DataFrame:
@@ -72,12 +72,15 @@ def rejected_events(classified: DataFrame) -> DataFrame:
 
 
 def event_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The rating queue as an unbounded source: files named ``rating_events*`` in ``data_dir``."""
-    reader = (spark.readStream.schema(RAW_SCHEMAS["rating_events"])
-              .option("pathGlobFilter", "rating_events*"))
+    """The rating queue as an unbounded source.
+
+    ``rating_events*`` in ``data_dir`` may be one file or a folder of part
+    files; files that are added later are read by the next run.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS["rating_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/rating_events*")
 
 
 def stream_home(spark: SparkSession, job: str, data_dir: str) -> str:
