@@ -60,10 +60,14 @@ def source_targets(sizes: DataFrame, share: float = SHARE, most: float = MOST) -
             .drop("_cap", "_level", "_open"))
 
 
-def _draw(size: Column, plan: str = "_plan") -> Column:
+def _uniform() -> Column:
+    """A document's random number between 0 and 1."""
+    return (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) + 0.5) / float(1 << 53)
+
+
+def _draw(uniform: Column, size: Column) -> Column:
     """Random odds over inclusion odds: the lower, the earlier a document is taken."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) + 0.5) / float(1 << 53)
-    chance = F.col(f"{plan}.rate") * F.log1p(size)
+    chance = F.col("_plan.rate") * F.log1p(size)
     chance = F.greatest(F.lit(1e-6), F.least(F.lit(1 - 1e-6), chance))
     return (uniform / (1 - uniform)) * ((1 - chance) / chance)
 
@@ -74,7 +78,7 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
 
     ``weights`` go to the sources by code point, null last, and repeat.
     """
-    sized = docs.select("source", "doc_id", "text", word_count().alias("size"))
+    sized = materialize(docs.select("source", word_count().alias("size"), _uniform().alias("uniform")))
     sources = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.sum(F.col("size") * F.log1p("size")).alias("_pull"))
     number = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
@@ -91,7 +95,7 @@ def mix_plan(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float =
 
     drawn = (join_small(sized.where("size > 0"), plan.select(F.struct("*").alias("_plan")),
                         F.col("source").eqNullSafe(F.col("_plan.source")))
-             .select("source", "size", _draw(F.col("size")).alias("draw")))
+             .select("source", "size", _draw(F.col("uniform"), F.col("size")).alias("draw")))
     ordered = running_totals(drawn, [F.col("source"), F.col("draw")], "size").alias("o")
     reached = join_small(ordered, plan.select(F.struct("*").alias("_plan")),
                          F.col("source").eqNullSafe(F.col("_plan.source")))
@@ -106,7 +110,7 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     """The documents with ``_size`` (words), ``_plan`` (their source's row) and ``_copies`` (0 to ``most``)."""
     plan = mix_plan(docs, weights, share, most).select(F.struct("*").alias("_plan"))
     joined = join_small(docs, plan, docs["source"].eqNullSafe(F.col("_plan.source"))).withColumn("_size", word_count())
-    extra = (F.col("_size") > 0) & (_draw(F.col("_size")) <= F.col("_plan.last"))
+    extra = (F.col("_size") > 0) & (_draw(_uniform(), F.col("_size")) <= F.col("_plan.last"))
     return joined.withColumn("_copies", F.col("_plan.whole") + F.coalesce(extra, F.lit(False)).cast("int"))
 
 
