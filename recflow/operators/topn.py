@@ -11,13 +11,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recflow.functions import round6
+from recflow.session import materialize
 
 # Copies of each list row in the salted join; spreads a hot rank (rank 1 is
 # wanted by every user) over this many reducers.
 PREFIX_SALTS = 32
-# Up to this many rows a global rank is one sorted task; above it the rows
-# are numbered partition by partition.
-SINGLE_TASK_RANK_ROWS = 1_000_000
 
 
 def score_order(score: str = "score", item: str = "movie_id") -> list[Column]:
@@ -34,24 +32,21 @@ def top_n(df: DataFrame, by: list[str], order: list[Column], n: int, rank_col: s
 def global_rank(df: DataFrame, order: list[Column], by: list[str] = (), rank_col: str = "rank") -> DataFrame:
     """Exact row number in ``order`` (within each ``by`` group).
 
-    A frame of at most ``SINGLE_TASK_RANK_ROWS`` rows (one count job) is
-    ranked with a plain window.  Larger ones never go through one task:
-    the rows are range-partitioned and sorted (``orderBy``), numbered with
-    ``zipWithIndex`` (one job counts each partition, then every partition
-    numbers its rows from its offset), and a group's numbers start from its
-    first position, found with a small grouped minimum.  No single task
-    ever holds a whole group.
+    The rows are sorted in ranges and written once; the row ids that Spark
+    gives hold the range and the place in it.  One row per range then says
+    how many rows lie before it, and a group's numbers start from its first
+    position.  No single task ever holds a whole group.
     """
-    from pyspark.sql import types as T
     by = list(by)
-    spark = df.sparkSession
-    if df.count() <= SINGLE_TASK_RANK_ROWS:
-        # Small enough for one sorted task: a plain window, checked by size.
-        w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
-        return df.withColumn(rank_col, F.row_number().over(w))
     ordered = df.orderBy(*[F.col(c).asc() for c in by], *order)
-    schema = T.StructType(list(df.schema.fields) + [T.StructField("_pos", T.LongType(), False)])
-    numbered = spark.createDataFrame(ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1])), schema)
+    placed = materialize(ordered.withColumn("_id", F.monotonically_increasing_id())
+                         .withColumn("_range", F.shiftright("_id", 33)))
+    ahead = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (placed.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+              .select("_range", F.coalesce(F.sum("_rows").over(ahead), F.lit(0)).alias("_ahead")))
+    numbered = (placed.join(F.broadcast(starts), "_range")
+                .withColumn("_pos", F.col("_ahead") + F.col("_id") - F.shiftleft("_range", 33))
+                .drop("_id", "_range", "_ahead"))
     if not by:
         return numbered.withColumn(rank_col, F.col("_pos") + 1).drop("_pos")
     first = numbered.groupBy(*by).agg(F.min("_pos").alias("_first"))

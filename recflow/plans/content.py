@@ -32,9 +32,9 @@ from recflow.streaming.events import EVENTS_CTES
 STOP_WORDS = ("a", "an", "and", "by", "for", "in", "is", "of", "on", "the", "to", "with")
 MAX_TERMS = 20_000
 LSA_COMPONENTS = 100
-# Up to this many terms the SVD comes from an exact eigendecomposition of
-# the Gramian (one distributed pass); beyond it from iterative ARPACK.
-GRAMIAN_MAX_TERMS = 4096
+# Singular values below this share of the largest one are rounding noise: they
+# are roots of eigenvalues, whose own noise is near 1e-15.
+LEAST_SINGULAR = 1e-6
 NEIGHBORS = 50
 SEEDS = 5
 SIMILARITY_WEIGHT = 0.2
@@ -69,7 +69,7 @@ def lsa_embeddings(weights: DataFrame, docs: DataFrame, k: int = LSA_COMPONENTS)
     V (terms x k, bounded by the vocabulary cap) comes to the driver, and it
     is broadcast back to project every row: ``U_k S_k = X V_k``.
     """
-    from pyspark.mllib.linalg import Vectors
+    from pyspark.mllib.linalg import Vectors, VectorUDT
     from pyspark.mllib.linalg.distributed import RowMatrix
 
     spark = weights.sparkSession
@@ -83,22 +83,10 @@ def lsa_embeddings(weights: DataFrame, docs: DataFrame, k: int = LSA_COMPONENTS)
     dims = int(n_terms)
     if dims == 0:
         return docs.select("movie_id", F.array().cast("array<float>").alias("vector"))
-    mat = RowMatrix(rows.rdd.map(lambda r: Vectors.sparse(dims, [e["ix"] for e in r["e"]],
-                                                          [e["weight"] for e in r["e"]])))
-    if dims <= GRAMIAN_MAX_TERMS:
-        # One distributed pass builds X^T X (terms x terms); its eigenvectors
-        # are the right singular vectors.
-        gram = np.asarray(mat.computeGramianMatrix().toArray())
-        eig, vecs = np.linalg.eigh(gram)
-        order = np.argsort(eig)[::-1]
-        sing = np.sqrt(np.clip(eig[order], 0.0, None))
-        tol = (sing[0] if len(sing) else 0.0) * max(dims, int(rows.count())) * np.finfo(float).eps
-        rank = int((sing > tol).sum())
-        v = vecs[:, order[:min(k, rank)]]
-    else:
-        # Large vocabularies: ARPACK on distributed Gramian-vector products.
-        kk = int(min(k, dims, max(1, mat.numRows())))
-        v = np.asarray(mat.computeSVD(kk, computeU=False).V.toArray())
+    sparse = F.udf(lambda e: Vectors.sparse(dims, [x["ix"] for x in e], [x["weight"] for x in e]), VectorUDT())
+    # Written once: each pass of the iteration reads the rows again, in the JVM.
+    mat = RowMatrix(materialize(rows.select(sparse("e").alias("row"))))
+    v = np.asarray(mat.computeSVD(int(min(k, dims)), computeU=False, rCond=LEAST_SINGULAR).V.toArray())
     k_eff = v.shape[1]
     v_df = spark.createDataFrame(
         [(i, v[i].astype(float).tolist()) for i in range(v.shape[0])], "ix long, comps array<double>")
@@ -189,7 +177,8 @@ def taste_similarity(pairs: DataFrame, tastes: DataFrame, vectors: DataFrame) ->
 # --- jobs over a data folder ---------------------------------------------
 
 def _vectors(c: Catalog) -> DataFrame:
-    return embed_documents(movie_documents_of(c))
+    # The encoder is costly and its vectors are read several times: encode once.
+    return materialize(embed_documents(movie_documents_of(c)))
 
 
 def tfidf_job(spark: SparkSession, data_dir: str) -> DataFrame:

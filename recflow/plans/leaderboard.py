@@ -102,7 +102,7 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
                                            ranking.pair_scores(pool, uf, mf, tastes, semantic))
         return ranking.boosted_rerank(feats, model, K)
 
-    utext, mtext = materialize(user_text_of(c)), materialize(movie_text_of(c, wr))
+    utext, mtext = materialize(user_text_of(c, train)), materialize(movie_text_of(c, wr))
 
     results = []
     for name, recs in singles.items():

@@ -110,7 +110,7 @@ def retrain(spark: SparkSession, data_dir: str) -> DataFrame:
         done = spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path).filter(F.col("fingerprint") == fp)
         if done.take(1):
             return done.drop("fingerprint")
-    run_ts = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run_ts = dt.datetime.now(dt.timezone.utc)
     base = store_path(spark, "retrain", fp)
     merged = merged_of(spark, data_dir)
     merged.write.mode("overwrite").parquet(f"{base}/training")

@@ -56,7 +56,7 @@ def movie_documents(raw_movies: DataFrame, movies: DataFrame, links: DataFrame,
 
     def doc(*parts):
         joined = F.concat_ws(" ", *[F.coalesce(p, F.lit("")) for p in parts])
-        return F.regexp_replace(F.trim(joined), r"\s+", " ")
+        return F.trim(F.regexp_replace(joined, r"\s+", " "))
 
     return base.select(
         "movie_id",
@@ -291,10 +291,12 @@ def movie_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return movie_documents_of(_catalog(spark, data_dir))
 
 
-def user_text_of(c) -> DataFrame:
+def user_text_of(c, current: DataFrame | None = None) -> DataFrame:
+    """Texts of the catalog's raters, or of those of the ``current`` ratings given."""
     from recflow.plans.features import favorite_people, user_profiles
-    return user_text(user_profiles(c.current, c.movies), c.tags,
-                     favorite_people(c.current, c.movies, c.links, c.crew, c.principals, c.people))
+    current = c.current if current is None else current
+    return user_text(user_profiles(current, c.movies), c.tags,
+                     favorite_people(current, c.movies, c.links, c.crew, c.principals, c.people))
 
 
 def movie_text_of(c, wr: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_SUBDIR = "recflow-store"
 
@@ -76,3 +76,17 @@ def materialize(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def keep_by_key(df: DataFrame, *keys: str) -> DataFrame:
+    """Write ``df`` once as a table bucketed by ``keys`` and read it back.
+
+    Joins on exactly these keys then leave the table where it is and shuffle
+    only the other side.  The table lies, compressed, in the session's
+    warehouse, under a name of its own.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"recflow_kept_{uuid.uuid4().hex}"
+    df.write.format("parquet").bucketBy(buckets, *keys).saveAsTable(name)
+    return spark.table(name)

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recflow.session import store_path
@@ -22,19 +22,42 @@ from recflow.sources.schemas import RAW_SCHEMAS
 
 RATING_MIN = 1.0
 RATING_MAX = 5.0
-# ISO-8601 date and time with seconds, optional fraction and a zone offset.
-ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 date and time, optional seconds and fraction, and a zone offset (Z, +hh, +hhmm or +hh:mm).
+ISO_WITH_OFFSET = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(:\d{2}(?:\.\d{1,9})?)?(?:Z|([+-]\d{2})(?::?(\d{2}))?)\z"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BODY_SCHEMA = "user_id long, movie_id long, rating double, timestamp string"
 STATUSES = ("accepted", "malformed", "incomplete", "out_of_range")
 # Layout version of streaming outputs and checkpoints; a change of the
 # classification or of a state definition gets fresh folders.
-STATE_VERSION = "3"
+STATE_VERSION = "4"
+
+
+def is_json_object(body: str) -> Column:
+    """Whether the whole text is one JSON object, with nothing after it.
+
+    Spark's parser stops at the end of the first value, so the text is read
+    inside a list and inside an object: text that closes one of them early, or
+    adds a second value, breaks the other.
+    """
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", STRICT_JSON)
+    held = F.from_json(F.concat(F.lit('{"body":'), body, F.lit("}")), "body string", STRICT_JSON)
+    return F.coalesce(F.col(body).rlike(r"^\s*\{") & (F.size(listed) == 1) & held["body"].isNotNull(), F.lit(False))
+
+
+def iso_time(text: str) -> Column:
+    """The instant of an ISO-8601 time with offset, else null."""
+    def part(i: int, default: str) -> Column:
+        found = F.regexp_extract(text, ISO_WITH_OFFSET, i)
+        return F.when(found == "", F.lit(default)).otherwise(found)
+
+    full = F.concat(part(1, ""), part(2, ":00"), part(3, "+00"), F.lit(":"), part(4, "00"))
+    return F.when(F.col(text).rlike(ISO_WITH_OFFSET), full.try_cast("timestamp"))
 
 
 def classify(events: DataFrame) -> DataFrame:
     """Add ``status`` and the typed fields to raw (seq, arrived, body) rows.
 
-    * malformed: the body is not a JSON object (no object keys can be read);
+    * malformed: the body as a whole is not one JSON object;
     * incomplete: a field is missing or null, an id is not an integer, the
       rating is not a JSON number, or the time is not ISO-8601 with offset;
     * out_of_range: rating outside [1, 5];
@@ -45,13 +68,15 @@ def classify(events: DataFrame) -> DataFrame:
     # Parse once into columns; the status below reads the parsed columns, and
     # Catalyst does not inline a non-trivial expression it would duplicate.
     parsed = events.select("seq", "arrived", "body",
-                           F.json_object_keys("body").isNull().alias("_bad"),
-                           F.from_json("body", BODY_SCHEMA).alias("_j"))
+                           (~is_json_object("body")).alias("_bad"),
+                           F.from_json("body", BODY_SCHEMA, STRICT_JSON).alias("_j"),
+                           # Spark reads quoted words such as "NaN" as numbers
+                           F.get_json_object("body", "$.rating").rlike("[A-DF-Za-df-z]").alias("_word"))
     parsed = parsed.select("seq", "arrived", "body", "_bad",
                            F.col("_j.user_id").alias("user_id"), F.col("_j.movie_id").alias("movie_id"),
-                           F.col("_j.rating").alias("rating"), F.col("_j.timestamp").alias("_ts_text"))
-    ts_text = F.col("_ts_text")
-    parsed = parsed.withColumn("ts", F.when(ts_text.rlike(ISO_WITH_OFFSET), ts_text.try_cast("timestamp")))
+                           F.when(~F.col("_word"), F.col("_j.rating")).alias("rating"),
+                           F.col("_j.timestamp").alias("_ts_text"))
+    parsed = parsed.withColumn("ts", iso_time("_ts_text"))
     rating = F.col("rating")
     status = (F.when(F.col("_bad"), F.lit("malformed"))
               .when(F.col("user_id").isNull() | F.col("movie_id").isNull() | rating.isNull() | F.col("ts").isNull(),
@@ -172,7 +197,7 @@ SELECT seq, arrived, body,
       OR coalesce(json_type(body, '$.rating'), '') NOT IN ('DOUBLE', 'UBIGINT', 'BIGINT')
       OR coalesce(json_type(body, '$.timestamp'), '') <> 'VARCHAR'
       OR NOT regexp_full_match(json_extract_string(body, '$.timestamp'),
-                               '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+                               '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)')
       THEN 'incomplete'
     WHEN CAST(json_extract(body, '$.rating') AS DOUBLE) < 1
       OR CAST(json_extract(body, '$.rating') AS DOUBLE) > 5 THEN 'out_of_range'

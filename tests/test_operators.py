@@ -53,6 +53,7 @@ def test_number_parsing_rejects_junk(spark):
 def test_event_classification(spark):
     from recflow.streaming.events import accepted_events, classify
     # Message bodies below are made up for the test.
+    good = '{"user_id": 1, "movie_id": 10, "rating": 4.0, "timestamp": "2025-01-01T00:00:07Z"}'
     bodies = {
         1: '{"user_id": 1, "movie_id": 10, "rating": 4.0, "timestamp": "2025-01-01T00:00:07.123456+00:00"}',
         2: '{"user_id": 1, "movie_id": 10, "rating": 1.0, "timestamp": "2025-01-01T02:00:07+02:00", "client": "x"}',
@@ -67,16 +68,32 @@ def test_event_classification(spark):
         11: '{"user_id": 1, "movie_id": 10, "rating": 5.5, "timestamp": "2025-01-01T00:00:07+00:00"}',
         12: '{"user_id": 1, "movie_id": 10, "rating": null, "timestamp": "2025-01-01T00:00:07+00:00"}',
         13: "[1, 2]",
+        14: good + " x",
+        15: good + good,
+        16: good + "," + good,
+        17: good.replace('"', "'"),
+        18: good + "}",
+        19: good + "] [",
+        20: good.replace("4.0", '"NaN"'),
+        21: good.replace("4.0", '"Infinity"'),
+        22: good.replace(":07Z", "+0000"),
+        23: good.replace("Z", "+02"),
+        24: " " + good.replace("4.0", "4e0") + "\n",
+        25: None,
     }
     df = spark.createDataFrame([(k, ts(1), v) for k, v in bodies.items()], "seq long, arrived timestamp, body string")
     c = classify(df)
     status = {r.seq: r.status for r in c.collect()}
     assert status == {1: "accepted", 2: "accepted", 3: "accepted", 4: "malformed", 5: "malformed",
                       6: "incomplete", 7: "incomplete", 8: "incomplete", 9: "incomplete", 10: "out_of_range",
-                      11: "out_of_range", 12: "incomplete", 13: "malformed"}
+                      11: "out_of_range", 12: "incomplete", 13: "malformed", 14: "malformed", 15: "malformed",
+                      16: "malformed", 17: "malformed", 18: "malformed", 19: "malformed", 20: "incomplete",
+                      21: "incomplete", 22: "accepted", 23: "accepted", 24: "accepted", 25: "malformed"}
     acc = {r.seq: r for r in accepted_events(c).collect()}
     assert acc[2].ts.replace(tzinfo=None) == dt.datetime(2025, 1, 1, 0, 0, 7)
     assert acc[1].ts.microsecond == 123456
+    assert acc[22].ts.replace(tzinfo=None) == dt.datetime(2025, 1, 1)
+    assert acc[23].ts.replace(tzinfo=None) == dt.datetime(2024, 12, 31, 22, 0, 7)
 
 
 def _brute_top(scores: dict, seen: set, n: int):
@@ -298,10 +315,8 @@ def test_utc_day_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
 
 
-@pytest.mark.parametrize("limit", [0, 10_000])
-def test_global_rank_both_paths(spark, monkeypatch, limit):
+def test_global_rank_within_groups(spark):
     from recflow.operators import topn
-    monkeypatch.setattr(topn, "SINGLE_TASK_RANK_ROWS", limit)
     rng = random.Random(5)
     rows = [(g, i, float(rng.randrange(20))) for g in ("a", "b") for i in range(50)]
     df = spark.createDataFrame(rows, "g string, item long, s double").repartition(4)
@@ -311,3 +326,13 @@ def test_global_rank_both_paths(spark, monkeypatch, limit):
         order = sorted([(-s, i) for gg, i, s in rows if gg == g])
         for n, (_, i) in enumerate(order, start=1):
             assert got[(g, i)] == n
+
+
+def test_vectors_are_as_long_as_the_rank(spark):
+    from recflow.plans.content import lsa_embeddings
+    rng = np.random.default_rng(4)
+    x = rng.random((60, 30)) @ rng.random((30, 140))
+    w = spark.createDataFrame([(i, f"t{j:03}", float(x[i, j])) for i in range(60) for j in range(140)],
+                              "movie_id long, term string, weight double")
+    rows = lsa_embeddings(w, w.select("movie_id").distinct()).collect()
+    assert {len(r.vector) for r in rows} == {30}
