@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from recflow.llm.components import components
 from recflow.llm.textbytes import mix, shingles, slices, text_bytes, words
-from recflow.session import materialize
+from recflow.session import keep_by_key, materialize
 
 WORDS = 5
 SIMILAR = 80
@@ -131,16 +131,20 @@ def group_copies(docs: DataFrame, run: int = WORDS, similar: int = SIMILAR) -> D
                          .where(F.col("_rank") <= values - common + SHARED).select("value", "node", "mark", "size", "usual"))
     wanted = listed.select("node", "mark").distinct()
     texts = docs.select("doc_id", "text").join(wanted.select("node").distinct(), F.col("doc_id") == F.col("node"))
-    texts = materialize(texts.select("node", "text", sketch_of(run)("text").alias("s"))
+    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Kept by key, so that the rounds below move pairs and not all texts.
+    texts = keep_by_key(texts.select("node", "text", sketch_of(run)("text").alias("s"))
                         .select("node", F.col("s.mark").alias("mark"), "text", _unsigned("s.sketch").alias("sketch"))
-                        .dropDuplicates(["node", "mark"]))
+                        .repartition(buckets, "node", "mark").dropDuplicates(["node", "mark"]), "node", "mark")
     linked = similar_sets(run, similar)
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Of candidate pairs (structs ``l`` and ``r`` of node and mark) those that are similar."""
         def sides(pairs: DataFrame, part: str) -> DataFrame:
             for side, name in (("l", "_a"), ("r", "_b")):
-                pairs = pairs.join(texts.select(F.struct("node", "mark").alias(side), F.struct(part).alias(name)), side)
+                held = texts.select(F.col("node").alias("_node"), F.col("mark").alias("_mark"), F.struct(part).alias(name))
+                same = (F.col(f"{side}.node") == F.col("_node")) & (F.col(f"{side}.mark") == F.col("_mark"))
+                pairs = pairs.join(held, same).drop("_node", "_mark")
             return pairs
 
         likely = sides(pairs, "sketch").where(_estimate(similar)).select("l", "r")
