@@ -121,10 +121,12 @@ def group_copies(docs: DataFrame, run: int = WORDS, similar: int = SIMILAR) -> D
     shared = posted.join(often, "value")
     rarest = Window.partitionBy("node", "mark").orderBy("times", "value")
     values = F.least(F.col("n"), F.lit(SKETCH))
-    # Small sets are known in full; larger ones are samples of SKETCH values of the union.
+    # A small set is known in full, but a partner may be larger by 1 / share, and its sketch lacks what exceeds SKETCH.
+    # Larger sets are samples of SKETCH values of the union.
     share = similar / 100
+    full = F.ceil(F.least(F.col("n") * similar / 100, SKETCH + F.col("n") - F.col("n") * 100 / similar))
     doubt = DEVIATIONS * F.sqrt(SKETCH * share * (1 - share) * (1 - SKETCH * share / F.greatest("n", F.lit(SKETCH))))
-    common = F.when(F.col("n") <= SKETCH, F.ceil(F.col("n") * similar / 100)).otherwise(F.floor(SKETCH * share - doubt))
+    common = F.when(F.col("n") <= SKETCH, full).otherwise(F.floor(SKETCH * share - doubt))
     rank = F.row_number().over(rarest) + values - F.count("*").over(Window.partitionBy("node", "mark"))
     usual = F.sum("times").over(Window.partitionBy("node", "mark"))
     listed = materialize(shared.select("*", rank.alias("_rank"), usual.alias("usual"))

@@ -83,6 +83,18 @@ def test_near_copies_are_grouped(docs):
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == {0, 3, 4, 5, 6, 7, 8, 9, 10, 11, None}
 
 
+@pytest.mark.parametrize(("short", "added"), [(48, 12), (47, 11), (49, 12)])
+def test_near_copies_are_linked_when_only_one_fits_the_sketch(spark, short, added):
+    # Made-up pairs: a text and the same text with words appended, at least 80% similar.
+    rows = []
+    for i in range(200):
+        text = _words(1000 + i, short + 3 + added).split()
+        rows += [(2 * i, " ".join(text[:short + 3])), (2 * i + 1, " ".join(text))]
+    got = near_copies.group_copies(spark.createDataFrame(rows, "doc_id long, text string"), run=4).collect()
+    assert {r["n_shingles"] for r in got} == {short, short + added}
+    assert [r["doc_id"] for r in got if r["component_id"] != r["doc_id"] // 2 * 2] == []
+
+
 def test_leaks_are_found_with_question_and_answer(spark, docs):
     passage = _words(1, 60)
     items = spark.createDataFrame(
