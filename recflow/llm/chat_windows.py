@@ -112,20 +112,24 @@ def chat_windows(turns: DataFrame, tokens: Column | None = None, span_tokens: in
                          (F.regexp_count("text", F.lit(r"\w+|[^\w\s]")) if tokens is None else tokens).alias("tokens"))
     clean = clean.withColumn("tokens", F.coalesce("tokens", F.lit(0)).cast("long") + 4)
     placed = running_totals(clean, [F.col("conv_id"), F.col("turn"), F.col("role"), F.col("text")], "tokens")
+    end = F.max(F.col("before") + F.col("tokens"))
     starts = placed.groupBy(F.col("conv_id").alias("_id")).agg(
-        F.min("before").alias("_start"), F.min("position").alias("_first"))
+        F.min("before").alias("_start"), F.min("position").alias("_first"), end.alias("_stop"))
     inside = (placed.join(starts, F.col("conv_id").eqNullSafe(F.col("_id")))
               .withColumn("before", F.col("before") - F.col("_start"))
               .withColumn("window", F.floor(F.col("before") / span_tokens)))
     # A turn is history of the next span when it starts in the last tokens of its own.
     late = F.col("before") + history_tokens >= (F.col("window") + 1) * span_tokens
     system = (F.col("position") == F.col("_first")) & (F.col("role") == "system")
-    spans = inside.select(F.col("conv_id").alias("_id2"), "window").distinct()
+    spans = inside.groupBy(F.col("conv_id").alias("_id2"), F.col("window").alias("_window")).agg(end.alias("_end"))
+    same = F.col("conv_id").eqNullSafe(F.col("_id2"))
     own = inside.withColumn("own", F.lit(True))
-    history = (inside.where(late & ~system).withColumn("window", F.col("window") + 1).withColumn("own", F.lit(False))
-               .join(spans, F.col("conv_id").eqNullSafe(F.col("_id2")) & (inside["window"] + 1 == spans["window"]), "left_semi"))
-    first = (inside.where(system).drop("window").join(spans.where("window > 0"), F.col("conv_id").eqNullSafe(F.col("_id2")))
-             .withColumn("own", F.lit(False)))
+    # The next span with turns begins where the last turn of this one ends; a long turn leaves spans without any.
+    history = (inside.where(late & ~system).join(spans, same & (F.col("window") == F.col("_window")))
+               .where(F.col("_end") < F.col("_stop") - F.col("_start"))
+               .withColumn("window", F.floor(F.col("_end") / span_tokens)).withColumn("own", F.lit(False)))
+    first = (inside.where(system).join(spans.where("_window > 0"), same)
+             .withColumn("window", F.col("_window")).withColumn("own", F.lit(False)))
     columns = ["conv_id", "window", F.struct("position", "role", "text", "own").alias("t")]
     held = own.select(*columns).unionAll(history.select(*columns)).unionAll(first.select(*columns))
     return (held.groupBy("conv_id", "window").agg(F.sort_array(F.collect_list("t")).alias("turns"))

@@ -136,6 +136,28 @@ def test_chat_windows_read_back_whole_conversations(spark):
         assert (got[conv]["loss_chars"], got[conv]["loss_sha256"]) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
 
 
+def test_chat_windows_repeat_the_turns_before_them(spark):
+    # Made-up turns; two are longer than several spans, one of them starts late in its own.
+    made = random.Random(3)
+    turns = [(conv, i, "system" if i == 0 else ("assistant", "user")[i % 2], f"turn {i}", made.randint(1, 30))
+             for conv in (1, None) for i in range(60)]
+    turns[20] = (*turns[20][:4], 450)
+    turns += [(2, 0, "user", "short", 80), (2, 1, "assistant", "long", 300), (2, 2, "user", "after", 5)]
+    want = {}
+    for conv in (1, None, 2):
+        at, placed = 0, []
+        for _, _, role, text, size in (t for t in turns if t[0] == conv):
+            placed.append((at // 100, at % 100 >= 60, role, text))
+            at += size + 4
+        used = sorted({p[0] for p in placed})
+        for before, window in zip([None, *used], used, strict=False):
+            want[conv, window] = [(r, t) for w, late, r, t in placed if (r == "system" and w < window) or (w == before and late)]
+    assert want[2, 3] == [("assistant", "long")]
+    frame = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string, size long")
+    got = chat_windows.chat_windows(frame, F.col("size"), span_tokens=100, history_tokens=40).collect()
+    assert {(r["conv_id"], r["window"]): [t[:2] for t in chat_windows.read_turns(r["text"])][:r["repeated"]] for r in got} == want
+
+
 def test_classifiers_on_held_out_documents(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
