@@ -10,9 +10,10 @@ weights of a passage's words in a block bound every score in it, and only
 blocks that can reach the threshold are scored.  A retrieved item counts as leaked when the passage
 holds at least ``OVERLAP`` of its five-word runs, question and answer together.
 
-* Words are runs of letters and digits, A-Z lower-cased.
-* Items of fewer than five words, and null items, are not searched: their
-  words appear by chance.  Null and empty documents leak nothing.
+* Words are runs of letters and digits, A-Z lower-cased.  In scripts without
+  spaces, such as Chinese, Japanese and Thai, every character is a word.
+* Items of fewer than five words leak where all their words follow each other
+  exactly.  Items without words, and null and empty documents, leak nothing.
 * Repeated items and repeated documents each count.
 * The index goes to every task.  A benchmark of over ``INDEX_BYTES`` of text
   is searched in parts, one pass over the documents each.
@@ -45,13 +46,20 @@ class ItemIndex:
 
     def __init__(self, ids: list, questions: list[str], answers: list[str]) -> None:
         whole = pa.array([f"{q}\n{a}" for q, a in zip(questions, answers, strict=True)], pa.string())
-        found = words(*text_bytes(whole), PUNCTUATION)
-        asked = np.diff(words(*text_bytes(pa.array(questions, pa.string())), PUNCTUATION).rows)
+        found = words(*text_bytes(whole), PUNCTUATION, characters=True)
+        asked = np.diff(words(*text_bytes(pa.array(questions, pa.string())), PUNCTUATION, characters=True).rows)
         sizes = np.diff(found.rows)
         self.ids, self.longest = ids, int(sizes.max(initial=RUN))
         runs, bounds = shingles(found, RUN)
         self.runs = [runs[a:b] if n >= RUN else runs[:0]
                      for a, b, n in zip(bounds[:-1], bounds[1:], sizes, strict=True)]
+        # Shorter items by their number of words: sorted hashes of the whole sequences, and the items.
+        self.short = {}
+        for n in range(1, RUN):
+            few = np.flatnonzero(sizes == n)
+            if len(few):
+                few = few[np.argsort(runs[bounds[few]], kind="stable")]
+                self.short[n] = runs[bounds[few]], few
         self.asked = np.maximum(0, asked - RUN + 1)  # runs that lie in the question alone
         row = found.row_of()
         kept = sizes[row] >= RUN
@@ -118,7 +126,7 @@ class ItemIndex:
 
 def leaks_in(column: pa.Array, index: ItemIndex) -> list[dict[int, tuple[float, float, float, float]]]:
     """For every text its leaked items: score, and overlap of all, of the question and of the answer."""
-    found = words(*text_bytes(column), PUNCTUATION)
+    found = words(*text_bytes(column), PUNCTUATION, characters=True)
     out: list[dict] = [{} for _ in range(len(column))]
     place, row = index.places(found.hash), found.row_of()
     # Half passages: each passage is one of them and the next of the same text.
@@ -143,6 +151,13 @@ def leaks_in(column: pa.Array, index: ItemIndex) -> list[dict[int, tuple[float,
             if hit.mean() >= OVERLAP and hit.mean() > out[t].get(item, (0, 0))[1]:
                 out[t][item] = (score, float(hit.mean()), float(hit[:asked].mean()) if asked else 1.0,
                                 float(hit[asked:].mean()) if asked < len(hit) else 1.0)
+    for n, (hashes, items) in index.short.items():
+        runs, run_rows = shingles(found, n)
+        begin, end = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, "right")
+        held = np.flatnonzero(begin < end)
+        texts = np.searchsorted(run_rows, held, "right") - 1
+        for t, a, b in np.unique(np.stack([texts, begin[held], end[held]], axis=1), axis=0).tolist():
+            out[t].update((int(i), (1.0, 1.0, 1.0, 1.0)) for i in items[a:b])
     return out
 
 

@@ -23,6 +23,10 @@ PUNCTUATION[0x80:] = False
 for _first, _last in ("09", "AZ", "az"):
     PUNCTUATION[ord(_first):ord(_last) + 1] = False
 
+#: Code points, first and one past the last in turn, of scripts that write no spaces between words:
+#: Thai to Burmese, Khmer, and Chinese and Japanese with their full-width forms.
+UNSPACED = np.array([0x0E00, 0x10A0, 0x1780, 0x1800, 0x2E80, 0xA000, 0xF900, 0xFB00, 0xFF00, 0xFFF0, 0x20000, 0x40000])
+
 #: Maps A-Z to a-z and leaves every other byte.
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
@@ -73,13 +77,28 @@ class Words:
         return np.repeat(np.arange(len(self.rows) - 1), np.diff(self.rows))
 
 
-def words(data: np.ndarray, offsets: np.ndarray, parting: np.ndarray = SPACE) -> Words:
-    """Find and hash the lower-cased words (A-Z only) between ``parting`` bytes; rows part words too."""
+def _unspaced_edges(data: np.ndarray) -> np.ndarray:
+    """Where the characters of ``UNSPACED`` scripts begin and end."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, *rest = (data[np.minimum(at + k, len(data) - 1)].astype(np.int64) for k in range(4))
+    a, b, c = (byte & 0x3F for byte in rest)
+    four = lead >= 0xF0
+    code = np.where(four, (lead & 7) << 18 | a << 12 | b << 6 | c, (lead & 15) << 12 | a << 6 | b)
+    held = np.searchsorted(UNSPACED, code, "right") % 2 == 1
+    return np.concatenate([at[held], (at + 3 + four)[held]])
+
+
+def words(data: np.ndarray, offsets: np.ndarray, parting: np.ndarray = SPACE, characters: bool = False) -> Words:
+    """Find and hash the lower-cased words (A-Z only) between ``parting`` bytes; rows part words too.
+
+    With ``characters``, every character of a script without spaces is a word.
+    """
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~parting[data]
     first = inside[:-1].copy()
     first[1:] &= ~inside[:-2]
-    edges = offsets[(offsets > 0) & (offsets < len(data))]
+    edges = np.union1d(offsets, _unspaced_edges(data)) if characters else offsets
+    edges = edges[(edges > 0) & (edges < len(data))]
     first[edges] = inside[edges]
     start = np.flatnonzero(first)
     last = inside[:-1] & ~inside[1:]

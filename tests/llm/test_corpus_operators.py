@@ -101,8 +101,21 @@ def test_leaks_are_found_with_question_and_answer(spark, docs):
         [(1, passage[:200], passage[200:]), (2, _words(77, 30), "not there"), (3, "one", None), (4, None, None)],
         "item_id long, question string, answer string")
     found = benchmark_leaks.find_leaks(docs, items).collect()
-    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(7, 1), (8, 1)]
-    assert {r["doc_id"] for r in benchmark_leaks.without_leaks(docs, items).collect()} == {*range(13), None} - {7, 8}
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(6, 3), (7, 1), (8, 1)]
+    assert {r["doc_id"] for r in benchmark_leaks.without_leaks(docs, items).collect()} == {*range(13), None} - {6, 7, 8}
+
+
+def test_leaks_of_short_items_and_of_scripts_without_spaces(spark):
+    # Made-up texts and items.
+    texts = ["So what is DNA, they asked", "what was DNA", "很久以前，地球上的水是从哪里来的没有人知道。", "ประเทศไทยมีเมืองหลวงชื่อกรุงเทพ", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame(
+        [(1, "What is", "DNA?"), (2, "地球上的水是从哪里来的", None), (3, "เมืองหลวงชื่อ", None), (4, "没有", "人"), (5, "地水", None), (6, "?", None), (7, "what is dna", "")],
+        "item_id long, question string, answer string")
+    for chosen in (items, items.where("item_id in (1, 4, 5, 6, 7)")):
+        want = {(0, 1), (2, 2), (3, 3), (2, 4), (0, 7)} & {(d, r["item_id"]) for d in range(6) for r in chosen.collect()}
+        found = benchmark_leaks.find_leaks(docs, chosen).collect()
+        assert sorted((r["doc_id"], r["item_id"]) for r in found) == sorted(want)
 
 
 def test_vector_search_matches_brute_force(spark):
