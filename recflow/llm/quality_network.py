@@ -9,7 +9,7 @@ mean and maximum are combined into one probability of good quality.
 * Every byte of every text counts, however long.  Null and empty texts are
   scored as a text of zeros.
 * The network is fitted on at most about ``PER_CLASS`` labelled texts a class,
-  each by up to ``TRAINING_CHUNKS`` of its chunks, drawn over its whole length.
+  each read whole.
 * Without labels of both classes every text scores the share of good labels,
   or 1 when there are no labels at all, so nothing is rejected.
 """
@@ -27,12 +27,13 @@ from recflow.llm.samples import learning_rows, sample_by_class
 from recflow.llm.textbytes import slices, text_bytes
 
 PER_CLASS = 2000
-TRAINING_CHUNKS = 24
 ACCEPTED = 0.7
 STEP = 4
 FILTERS = 24
 CHUNK = 128
 EPOCHS = 14
+#: Chunks whose responses are held at once while fitting.
+HELD = 2048
 
 _codes = np.arange(256)
 #: The channels of every byte value.
@@ -89,19 +90,16 @@ def score_texts(data: np.ndarray, offsets: np.ndarray, w: Weights) -> np.ndarray
 def fit_network(texts: pa.Array, labels: np.ndarray, weight: np.ndarray, seed: int = 5) -> Weights:
     """Fit the filters and the output layer with Adam on the cross-entropy."""
     random = np.random.default_rng(seed)
-    pieces, owner = [], []
-    for i, text in enumerate(texts.to_pylist()):
-        raw = np.frombuffer((text or "").encode("utf-8", "replace"), np.uint8)
-        count = max(1, -(-len(raw) // (CHUNK * STEP)))
-        drawn = np.sort(random.permutation(count)[:TRAINING_CHUNKS])
-        for c in drawn:
-            piece = np.zeros((CHUNK + 1) * STEP, np.uint8)
-            part = raw[c * CHUNK * STEP:(c * CHUNK + CHUNK + 1) * STEP]
-            piece[:len(part)] = part
-            pieces.append(piece)
-            owner.append(i)
-    pieces, owner = np.array(pieces), np.array(owner)
-    bounds = np.searchsorted(owner, np.arange(len(labels) + 1))
+    data, offsets = text_bytes(texts)
+    chunks = np.maximum(1, -(-np.diff(offsets) // (CHUNK * STEP)))
+    bounds = np.concatenate([[0], np.cumsum(chunks)])
+    # Every text begins a chunk of its own; a chunk reads one step of the next one of the same text.
+    padded = np.zeros((bounds[-1] + 1) * CHUNK * STEP, np.uint8)
+    for i, (a, b) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
+        padded[bounds[i] * CHUNK * STEP:][:b - a] = data[a:b]
+    padded = padded.reshape(-1, CHUNK * STEP)
+    pieces = np.hstack([padded[:-1], padded[1:, :STEP]]).reshape(-1, CHUNK + 1, STEP)
+    pieces[bounds[1:] - 1, -1] = 0
     w = {"here": random.normal(0, 0.3, (WIDTH, FILTERS)), "next": random.normal(0, 0.3, (WIDTH, FILTERS)),
          "bias": np.zeros(FILTERS), "out": random.normal(0, 0.1, 2 * FILTERS), "shift": np.zeros(1)}
     w = {k: v.astype(np.float32) for k, v in w.items()}
@@ -112,10 +110,13 @@ def fit_network(texts: pa.Array, labels: np.ndarray, weight: np.ndarray, seed: i
             counts = bounds[batch + 1] - bounds[batch]
             rows = np.concatenate([[0], np.cumsum(counts)])
             chosen = np.repeat(bounds[batch] - rows[:-1], counts) + np.arange(rows[-1])
-            steps = CHANNELS[pieces[chosen]].reshape(len(chosen), CHUNK + 1, WIDTH)
-            response = steps[:, :-1] @ w["here"] + steps[:, 1:] @ w["next"] + w["bias"]
-            top = response.argmax(axis=1)
-            peaks = np.maximum(np.take_along_axis(response, top[:, None], 1)[:, 0], 0)
+            parts = [slice(a, a + HELD) for a in range(0, len(chosen), HELD)]
+            top, peaks = np.empty((len(chosen), FILTERS), np.int64), np.empty((len(chosen), FILTERS), np.float32)
+            for part in parts:
+                steps = CHANNELS[pieces[chosen[part]]].reshape(-1, CHUNK + 1, WIDTH)
+                response = steps[:, :-1] @ w["here"] + steps[:, 1:] @ w["next"] + w["bias"]
+                top[part] = response.argmax(axis=1)
+                peaks[part] = np.maximum(np.take_along_axis(response, top[part, None], 1)[:, 0], 0)
             pooled = _pooled(peaks, rows)
             chance = 1 / (1 + np.exp(-np.clip(pooled @ w["out"] + w["shift"], -30, 30)))
             slope = ((chance - labels[batch]) * weight[batch] / len(batch)).astype(np.float32)
@@ -124,9 +125,13 @@ def fit_network(texts: pa.Array, labels: np.ndarray, weight: np.ndarray, seed: i
             strongest = (peaks == pooled[text, FILTERS:]) & (peaks > 0)
             ties = np.maximum(1, np.add.reduceat(strongest.astype(np.float32), rows[:-1]))
             peak = (back[text, :FILTERS] / counts[text, None] + back[text, FILTERS:] * strongest / ties[text]) * (peaks > 0)
-            at = np.arange(len(chosen))[:, None]
-            slopes = {"here": np.einsum("cfw,cf->wf", steps[at, top], peak),
-                      "next": np.einsum("cfw,cf->wf", steps[at, top + 1], peak),
+
+            def slope_at(step: np.ndarray) -> np.ndarray:
+                """The slope of a filter's weights, from the ``step`` that each chunk's peak reads."""
+                return sum(np.einsum("cfw,cf->wf", CHANNELS[pieces[chosen[part, None], step[part]]].reshape(-1, FILTERS, WIDTH),
+                                     peak[part]) for part in parts)
+
+            slopes = {"here": slope_at(top), "next": slope_at(top + 1),
                       "bias": peak.sum(axis=0), "out": slope @ pooled + 1e-4 * w["out"], "shift": slope.sum(keepdims=True)}
             turn += 1
             for k, g in slopes.items():
@@ -151,7 +156,7 @@ def learn_quality(rows: DataFrame, per_class: int = PER_CLASS) -> Weights:
         taken = np.bincount(labels, minlength=2)
         share = np.array([counts[0], counts[1]]) / np.maximum(taken, 1)
         weight = share[labels] / share[labels].mean()
-        w = fit_network(table.column("text").combine_chunks(), labels, weight)
+        w = fit_network(table.column("text").cast(pa.large_string()).combine_chunks(), labels, weight)
         return pa.table({"name": list(w), "values": [v.ravel().astype(float).tolist() for v in w.values()]})
 
     # One task fits the sample, whose size does not depend on the input.

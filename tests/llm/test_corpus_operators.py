@@ -7,6 +7,8 @@ import os
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from recflow.llm import (
     balanced_shards, benchmark_leaks, chat_windows, language_profiles, mixture, near_copies,
     quality_network, repeated_passages, toxic_spans, vector_search,
 )
+from recflow.llm.textbytes import text_bytes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n integer, shard string"
 
@@ -183,6 +186,19 @@ def test_classifiers_on_held_out_documents(spark, data_root):
     assert toxic.count() > 5 and toxic.agg(F.avg("toxic")).first()[0] > 0.9
 
 
+def test_quality_is_learnt_from_whole_long_texts():
+    # Made-up texts of 50 kB; the bad ones have one line of digits somewhere.
+    made, texts = random.Random(8), []
+    plain = [_words(i, 9000)[:50000] for i in range(10)]
+    for i in range(300):
+        text, at = plain[i % 10], made.randrange(45000)
+        texts.append(text if i % 2 else text[:at] + "0123456789" * 20 + text[at:])
+    labels, column = np.arange(300) % 2, pa.array(texts)
+    network = quality_network.fit_network(column, labels, np.ones(300))
+    scores = quality_network.score_texts(*text_bytes(column), network)
+    assert scores[labels == 1].min() > quality_network.ACCEPTED > 0.3 > scores[labels == 0].max()
+
+
 def test_scores_of_odd_texts(docs):
     network = quality_network.learn_quality(docs.withColumn("quality", F.lit(None).cast("int")))
     chain = toxic_spans.learn_chain(docs.withColumn("toxic", F.lit(None).cast("int")))
