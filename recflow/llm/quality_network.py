@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recflow.llm.samples import learning_rows, sample_by_class
+from recflow.llm.samples import labelled_texts, learning_rows
 from recflow.llm.textbytes import slices, text_bytes
 
 PER_CLASS = 2000
@@ -32,6 +32,8 @@ STEP = 4
 FILTERS = 24
 CHUNK = 128
 EPOCHS = 14
+#: Bytes of text scored at once, a whole number of chunks.
+PIECE = 512 * CHUNK * STEP
 #: Chunks whose responses are held at once while fitting.
 HELD = 2048
 
@@ -77,14 +79,33 @@ def _pooled(peaks: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return np.hstack([mean, np.maximum.reduceat(peaks, rows[:-1])])
 
 
-def score_texts(data: np.ndarray, offsets: np.ndarray, w: Weights) -> np.ndarray:
-    """Probability of good quality of every text."""
+def _peaks(data: np.ndarray, offsets: np.ndarray, w: Weights) -> tuple[np.ndarray, np.ndarray]:
+    """The strongest response of every filter in every chunk, and each text's range of chunks."""
     steps, starts = _steps(data, offsets)
     first, rows = _chunks(starts)
     response = _respond(steps, w)
     response[starts[1:] - 1] = 0  # the padding step would read the next text
-    logit = _pooled(np.maximum.reduceat(response, first), rows) @ w["out"] + w["shift"]
-    return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
+    return np.maximum.reduceat(response, first), rows
+
+
+def score_texts(data: np.ndarray, offsets: np.ndarray, w: Weights) -> np.ndarray:
+    """Probability of good quality of every text."""
+    if len(offsets) == 2 and len(data) > PIECE:
+        pooled = _pool_long(data, w)
+    else:
+        pooled = _pooled(*_peaks(data, offsets, w))
+    return 1 / (1 + np.exp(-np.clip(pooled @ w["out"] + w["shift"], -30, 30)))
+
+
+def _pool_long(data: np.ndarray, w: Weights) -> np.ndarray:
+    """The mean and maximum of a long text's chunks, piece by piece, so that memory does not grow with it."""
+    total, top, count = np.zeros(FILTERS), np.zeros(FILTERS, np.float32), 0
+    for start in range(0, len(data), PIECE):
+        # A piece's last chunk reads the first step of the next piece.
+        piece = data[start:start + PIECE + STEP]
+        peaks = _peaks(piece, np.array([0, len(piece)]), w)[0][:PIECE // (CHUNK * STEP)]
+        total, top, count = total + peaks.sum(axis=0), np.maximum(top, peaks.max(axis=0)), count + len(peaks)
+    return np.hstack([total / count, top])[None]
 
 
 def fit_network(texts: pa.Array, labels: np.ndarray, weight: np.ndarray, seed: int = 5) -> Weights:
@@ -141,14 +162,19 @@ def fit_network(texts: pa.Array, labels: np.ndarray, weight: np.ndarray, seed: i
     return w
 
 
-def learn_quality(rows: DataFrame, per_class: int = PER_CLASS) -> Weights:
-    """Fit the network on ``text`` and ``quality`` (0 or 1) of a bounded sample of ``rows``."""
-    known = rows.where(F.col("quality").isin(0, 1)).select("doc_id", "text", F.col("quality").cast("int").alias("quality"))
+def _flat(shift: float) -> Weights:
+    """A network that scores every text alike."""
+    sizes = {"here": (WIDTH, FILTERS), "next": (WIDTH, FILTERS), "bias": FILTERS, "out": 2 * FILTERS}
+    return {k: np.zeros(n, np.float32) for k, n in sizes.items()} | {"shift": np.array([shift], np.float32)}
+
+
+def learn_quality(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Weights:
+    """Fit the network on a bounded sample of the ``docs`` that ``labels`` calls good or bad (``quality`` 1 or 0)."""
+    known = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
     counts = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}  # two rows
     if len(counts) < 2:
         share = next(iter(counts), 1)
-        flat = {"here": (WIDTH, FILTERS), "next": (WIDTH, FILTERS), "bias": FILTERS, "out": 2 * FILTERS}
-        return {k: np.zeros(n, np.float32) for k, n in flat.items()} | {"shift": np.array([60.0 * share - 30], np.float32)}
+        return _flat(60.0 * share - 30)
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
@@ -160,8 +186,11 @@ def learn_quality(rows: DataFrame, per_class: int = PER_CLASS) -> Weights:
         return pa.table({"name": list(w), "values": [v.ravel().astype(float).tolist() for v in w.values()]})
 
     # One task fits the sample, whose size does not depend on the input.
-    fitted = (sample_by_class(known, "quality", per_class).withColumn("_all", F.lit(0)).groupBy("_all")
+    fitted = (labelled_texts(docs, known, "quality", {0: per_class, 1: per_class})
+              .withColumn("_all", F.lit(0)).groupBy("_all")
               .applyInArrow(fit, "name string, values array<double>").collect())
+    if not fitted:  # none of the labelled documents is there
+        return _flat(30.0)
     w = {row["name"]: np.array(row["values"], np.float32) for row in fitted}
     return w | {k: w[k].reshape(WIDTH, FILTERS) for k in ("here", "next")}
 
@@ -173,7 +202,7 @@ def quality_of(weights: Weights) -> Callable[[str], Column]:
     def quality(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in parts:
             scores = [score_texts(*text_bytes(column.slice(first, last - first)), weights)
-                      for first, last in slices(column)]
+                      for first, last in slices(column, PIECE)]
             yield pa.array(np.concatenate([np.empty(0), *scores]).astype(float))
 
     return quality
@@ -184,6 +213,6 @@ def quality_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "quality")
     teaches = learning_rows("doc_id", 4, 2)
-    quality = quality_of(learn_quality(docs.join(labels.where(teaches), "doc_id")))
+    quality = quality_of(learn_quality(docs, labels.where(teaches)))
     return (docs.select("doc_id", (~teaches).alias("held_out"), quality("text").alias("score"))
             .withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int")))

@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recflow.llm.samples import learning_rows, sample_by_class
+from recflow.llm.samples import labelled_texts, learning_rows
 from recflow.llm.textbytes import PUNCTUATION, Words, mix, slices, text_bytes, words
 
 TOXIC_SAMPLE = 1500
@@ -148,11 +148,10 @@ def fit_chain(texts: pa.Array, toxic: np.ndarray) -> Chain:
     return Chain(vocabulary, leaning, moves)
 
 
-def learn_chain(rows: DataFrame, toxic_sample: int = TOXIC_SAMPLE, clean_sample: int = CLEAN_SAMPLE) -> Chain:
-    """Fit the chain on ``text`` and ``toxic`` (0 or 1) of a bounded sample of ``rows``."""
-    known = rows.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-    sample = sample_by_class(known.where("toxic = 1"), "toxic", toxic_sample).unionByName(
-        sample_by_class(known.where("toxic = 0"), "toxic", clean_sample))
+def learn_chain(docs: DataFrame, labels: DataFrame, toxic_sample: int = TOXIC_SAMPLE,
+                clean_sample: int = CLEAN_SAMPLE) -> Chain:
+    """Fit the chain on a bounded sample of the ``docs`` that ``labels`` calls toxic or not (``toxic`` 1 or 0)."""
+    sample = labelled_texts(docs, labels, "toxic", {1: toxic_sample, 0: clean_sample})
 
     def fit(table: pa.Table) -> pa.Table:
         table = table.sort_by("doc_id")
@@ -219,7 +218,7 @@ def toxicity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic")
     teaches = learning_rows("doc_id", 3, 1)
-    toxicity = toxicity_of(learn_chain(docs.join(labels.where(teaches), "doc_id")))
+    toxicity = toxicity_of(learn_chain(docs, labels.where(teaches)))
     return (docs.select("doc_id", (~teaches).alias("held_out"), toxicity("text").alias("_found"))
             .select("doc_id", "held_out", F.col("_found.score").alias("score"),
                     (F.col("_found.score") >= ACCEPTED).cast("int").alias("predicted"),

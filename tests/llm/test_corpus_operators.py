@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 from collections import Counter
@@ -14,9 +15,9 @@ from pyspark.sql import functions as F
 
 from recflow.llm import (
     balanced_shards, benchmark_leaks, chat_windows, language_profiles, mixture, near_copies,
-    quality_network, repeated_passages, toxic_spans, vector_search,
+    quality_network, repeated_passages, samples, toxic_spans, vector_search,
 )
-from recflow.llm.textbytes import text_bytes
+from recflow.llm.textbytes import Words, text_bytes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n integer, shard string"
 
@@ -199,9 +200,50 @@ def test_quality_is_learnt_from_whole_long_texts():
     assert scores[labels == 1].min() > quality_network.ACCEPTED > 0.3 > scores[labels == 0].max()
 
 
+def test_long_texts_are_scored_piece_by_piece(monkeypatch):
+    draw = np.random.default_rng(4)
+    network = {"here": draw.normal(size=(quality_network.WIDTH, quality_network.FILTERS)), "shift": np.zeros(1),
+               "next": draw.normal(size=(quality_network.WIDTH, quality_network.FILTERS)),
+               "bias": np.zeros(quality_network.FILTERS), "out": draw.normal(size=2 * quality_network.FILTERS)}
+    for size in (5120, 5121, 6000, 10240):
+        data, offsets = draw.integers(32, 127, size).astype(np.uint8), np.array([0, size])
+        whole = quality_network.score_texts(data, offsets, network)
+        with monkeypatch.context() as small:
+            small.setattr(quality_network, "PIECE", 1024)
+            assert np.allclose(quality_network.score_texts(data, offsets, network), whole, atol=1e-5)
+
+
+def test_toxic_marginals_equal_full_enumeration():
+    words = np.array([3, 5, 9], np.uint64)
+    model = toxic_spans.Chain(words, np.array([1.5, -0.5, 0.3, -1.0]), np.array([[0.4, -1.0], [-0.2, 0.9]]))
+    tokens = np.array([3, 9, 7, 5, 3], np.uint64)
+    lean = model.leaning[[0, 2, 3, 1, 0]]
+    weight, toxic = 0.0, np.zeros(5)
+    for path in itertools.product((0, 1), repeat=5):
+        # The state before the first token is clean beyond doubt.
+        score = sum(lean[t] * s for t, s in enumerate(path)) + toxic_spans._OUTSIDE * path[0]
+        score += sum(model.moves[a, b] for a, b in itertools.pairwise(path))
+        weight += np.exp(score)
+        toxic += np.exp(score) * np.array(path)
+    past, future = toxic_spans._passes(lean[None], model.moves)
+    assert np.allclose(1 / (1 + np.exp(-(past + future)[0])), toxic / weight, atol=1e-9)
+    assert len(toxic_spans.marginals(Words(tokens, tokens, tokens, np.array([0, 5])), model)) == 5
+
+
+def test_learning_sample_reads_only_drawn_texts(spark, docs):
+    extra = docs.withColumns({"quality": F.lit("clash"), "_id": F.lit(1), "_rows": F.lit(2)})
+    labels = spark.createDataFrame([(0, 1, "x"), (0, 1, "x"), (1, 0, "x"), (2, None, "x"), (99, 1, "x")],
+                                   "doc_id long, quality int, text string")
+    drawn = samples.labelled_texts(extra, labels, "quality", {0: 100, 1: 100}).collect()
+    texts = {r["doc_id"]: r["text"] for r in docs.collect()}
+    assert sorted((r["doc_id"], r["quality"]) for r in drawn) == [(0, 1), (0, 1), (1, 0)]
+    assert all(r["text"] == texts[r["doc_id"]] for r in drawn)
+
+
 def test_scores_of_odd_texts(docs):
-    network = quality_network.learn_quality(docs.withColumn("quality", F.lit(None).cast("int")))
-    chain = toxic_spans.learn_chain(docs.withColumn("toxic", F.lit(None).cast("int")))
+    unlabelled = docs.select("doc_id", F.lit(None).cast("int").alias("quality"), F.lit(None).cast("int").alias("toxic"))
+    network = quality_network.learn_quality(docs, unlabelled)
+    chain = toxic_spans.learn_chain(docs, unlabelled)
     language = language_profiles.language_of({})
     rows = docs.select(quality_network.quality_of(network)("text").alias("q"), toxic_spans.toxicity_of(chain)("text").alias("t"),
                        language("text").alias("l")).collect()
