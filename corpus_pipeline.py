@@ -23,7 +23,7 @@ REJECTED = 0.5
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality network, fitted on the labelled ones, rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "quality")
-    quality = quality_of(learn_quality(docs.select("doc_id", "text").join(labels, "doc_id")))
+    quality = quality_of(learn_quality(docs, labels))
     return docs.where(quality("text") >= REJECTED)
 
 
