@@ -20,6 +20,7 @@ from recflow.plans.features import movie_features, user_features
 from recflow.plans.sqlparts import compose
 from recflow.session import materialize, store_path
 from recflow.sources.catalog import Catalog
+from recflow.sources.raw import raw_path, table_files
 from recflow.streaming.events import EVENTS_CTES, validated_events
 from recflow.streaming.state import latest_rating_batch
 
@@ -53,15 +54,9 @@ def export_ratings(merged: DataFrame, path: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str, tables: tuple[str, ...]) -> str:
-    """Fingerprint of input files: names, sizes and modification times, via the Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for t in tables:
-        path = jvm.org.apache.hadoop.fs.Path(f"{data_dir.rstrip('/')}/{t}.parquet")
-        fs = path.getFileSystem(conf)
-        for st in fs.listStatus(path) if fs.getFileStatus(path).isDirectory() else [fs.getFileStatus(path)]:
-            parts.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    """Fingerprint of input files: names, sizes and modification times."""
+    parts = [f"{path}|{length}|{modified}" for t in tables
+             for path, (length, modified) in table_files(spark, raw_path(data_dir, t)).items()]
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()[:16]
 
 

@@ -11,6 +11,15 @@ def raw_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_files(spark: SparkSession, path: str) -> dict[str, tuple[int, int]]:
+    """Every file of a table with its length and modification time, from whatever file system holds it."""
+    jvm = spark.sparkContext._jvm
+    table = jvm.org.apache.hadoop.fs.Path(path)
+    system = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {found.getPath().toString(): (found.getLen(), found.getModificationTime())
+            for found in system.listStatus(table)}
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one raw table with its declared schema; Catalyst prunes unused columns."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(data_dir, name))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recflow.session import store_path
-from recflow.sources.raw import read_raw
+from recflow.sources.raw import raw_path, read_raw, table_files
 from recflow.sources.schemas import RAW_SCHEMAS
 
 RATING_MIN = 1.0
@@ -29,7 +29,7 @@ BODY_SCHEMA = "user_id long, movie_id long, rating double, timestamp string"
 STATUSES = ("accepted", "malformed", "incomplete", "out_of_range")
 # Layout version of streaming outputs and checkpoints; a change of the
 # classification or of a state definition gets fresh folders.
-STATE_VERSION = "4"
+STATE_VERSION = "5"
 
 
 def is_json_object(body: str) -> Column:
@@ -99,19 +99,48 @@ def rejected_events(classified: DataFrame) -> DataFrame:
 def event_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The rating queue as an unbounded source.
 
-    ``rating_events*`` in ``data_dir`` may be one file or a folder of part
-    files; files that are added later are read by the next run.
+    ``rating_events.parquet`` in ``data_dir`` may be one file or a folder of
+    part files; files that are added later are read by the next run.
     """
     reader = spark.readStream.schema(RAW_SCHEMAS["rating_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{data_dir.rstrip('/')}/rating_events*")
+    # A stream starts from a folder or a pattern, so the pattern names exactly this table.
+    return reader.parquet(f"{data_dir.rstrip('/')}/rating_events.parque[t]")
+
+
+SOURCE_SCHEMA = "path string, length long, modified long, generation long"
+
+
+def source_generation(spark: SparkSession, data_dir: str) -> int:
+    """How often files of the queue that were already known have changed.
+
+    Every file is recorded with its length and modification time when it is
+    first seen.  New files belong to the generation in force, whose streams
+    read them next.  A recorded file with another length or time was replaced:
+    a new generation begins, and with it every stream over this queue.
+    """
+    record = store_path(spark, "streams", "sources", f"v{STATE_VERSION}-{_source_key(data_dir)}")
+    known = read_batches(spark, record, SOURCE_SCHEMA).collect()  # one row a file
+    generation = max((row["generation"] for row in known), default=0)
+    seen = {row["path"]: (row["length"], row["modified"]) for row in known if row["generation"] == generation}
+    files = table_files(spark, raw_path(data_dir, "rating_events"))
+    if any(files.get(path, version) != version for path, version in seen.items()):
+        generation, seen = generation + 1, {}
+    new = [(path, *version, generation) for path, version in files.items() if path not in seen]
+    if new:
+        spark.createDataFrame(new, SOURCE_SCHEMA).coalesce(1).write.mode("append").parquet(record)
+    return generation
+
+
+def _source_key(data_dir: str) -> str:
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
 def stream_home(spark: SparkSession, job: str, data_dir: str) -> str:
     """Folder of one streaming job over one source: checkpoint plus output tables."""
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return store_path(spark, "streams", f"v{STATE_VERSION}", f"{job}-{key}")
+    generation = source_generation(spark, data_dir)
+    return store_path(spark, "streams", f"v{STATE_VERSION}", f"{job}-{_source_key(data_dir)}-{generation}")
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
