@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recflow.plans.features import movie_features, user_features
+from recflow.plans.persist import withdraw
+from recflow.plans.serving import STORED_LISTS
 from recflow.plans.sqlparts import compose
 from recflow.session import materialize, store_path
 from recflow.sources.catalog import Catalog
@@ -113,9 +115,7 @@ def retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     uf, mf = als_fit(training.select("user_id", "movie_id", "rating"))
     uf.write.mode("overwrite").parquet(f"{base}/model/user_factors")
     mf.write.mode("overwrite").parquet(f"{base}/model/movie_factors")
-    # Stored recommendations are versioned; pointing at no version discards them.
-    spark.createDataFrame([(None, fp)], "version string, invalidated_by string") \
-        .write.mode("overwrite").parquet(store_path(spark, "serving", "stored_recs_pointer"))
+    withdraw(spark, STORED_LISTS)
     live = latest_rating_batch(validated_events(spark, data_dir))
     row = spark.createDataFrame([(run_ts, training.count(), live.count(), fp)], RUN_LOG_SCHEMA)
     row.write.mode("append").parquet(log_path)
