@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recflow.plans import content, factors, graph, ranking
+from recflow.plans import content, factors, graph, graph_fit, ranking
 from recflow.plans.evaluation import K, evaluate_model, relevance_labels, user_holdout
 from recflow.plans.features import like_labels, movie_features, user_features, weighted_rating
 from recflow.plans.popularity import genre_top_n, popular_sample, popular_top_n
@@ -58,7 +58,7 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     ufeat = materialize(user_features(train, c.movies))
     mfeat = materialize(movie_features(c.movies, c.links, c.title_ratings, c.title_basics, train, c.tags, wr))
     nodes = materialize(graph.graph_nodes(ufeat, mfeat))
-    _, gemb, _ = graph.graph_fit(nodes, graph.graph_edges(train, nodes))
+    _, gemb, _ = graph_fit.graph_fit(nodes, graph.graph_edges(train, nodes))
     gemb = materialize(gemb)
 
     def seeds(vectors: DataFrame) -> DataFrame:

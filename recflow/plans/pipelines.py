@@ -151,7 +151,7 @@ def feature_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and persist every candidate model, then the ranker, from one shared feature build."""
-    from recflow.plans import content, factors, graph, ranking
+    from recflow.plans import content, factors, graph, graph_fit, ranking
     from recflow.plans.features import genre_leaderboard, like_labels, weighted_rating
     from recflow.plans.text import embed_documents, movie_documents_of
 
@@ -180,7 +180,7 @@ def train_all_job(spark: SparkSession, data_dir: str) -> DataFrame:
     semantic = materialize(embed_documents(docs))
     save("semantic_vectors", semantic)
     nodes = materialize(graph.graph_nodes(uf_table, mf_table))
-    _, emb, _ = graph.graph_fit(nodes, graph.graph_edges(current, nodes))
+    _, emb, _ = graph_fit.graph_fit(nodes, graph.graph_edges(current, nodes))
     save("graph_embeddings", emb)
     labels = like_labels(current)
     tastes = ranking.taste_of(current, semantic, c.movies)
