@@ -33,6 +33,8 @@ from recflow.llm.textbytes import PUNCTUATION, shingles, slices, text_bytes, wor
 
 RUN = 5
 OVERLAP = 0.8
+#: The share that must be there of the question and of the answer, each by itself.
+PART_OVERLAP = 0.5
 #: Share of an item's BM25 weight that a passage must hold to be verified.
 RETRIEVED = 0.65
 INDEX_BYTES = 16 << 20
@@ -148,9 +150,11 @@ def leaks_in(column: pa.Array, index: ItemIndex) -> list[dict[int, tuple[float,
             start = run_rows[t] + (h - firsts[t]) * index.longest
             window = runs[start:min(run_rows[t + 1], start + 2 * index.longest)]
             hit, asked = np.isin(index.runs[item], window), int(index.asked[item])
-            if hit.mean() >= OVERLAP and hit.mean() > out[t].get(item, (0, 0))[1]:
-                out[t][item] = (score, float(hit.mean()), float(hit[:asked].mean()) if asked else 1.0,
-                                float(hit[asked:].mean()) if asked < len(hit) else 1.0)
+            question = float(hit[:asked].mean()) if asked else 1.0
+            answer = float(hit[asked:].mean()) if asked < len(hit) else 1.0
+            if (hit.mean() >= OVERLAP and min(question, answer) >= PART_OVERLAP
+                    and hit.mean() > out[t].get(item, (0, 0))[1]):
+                out[t][item] = (score, float(hit.mean()), question, answer)
     for n, (hashes, items) in index.short.items():
         runs, run_rows = shingles(found, n)
         begin, end = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, "right")

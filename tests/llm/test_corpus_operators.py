@@ -240,6 +240,14 @@ def test_learning_sample_reads_only_drawn_texts(spark, docs):
     assert all(r["text"] == texts[r["doc_id"]] for r in drawn)
 
 
+def test_questions_without_their_answer_are_no_leaks(spark):
+    question, answer = _words(50, 40), _words(51, 6)
+    items = spark.createDataFrame([(1, question, answer)], "item_id long, question string, answer string")
+    texts = [(1, f"{_words(52, 30)} {question} {answer} {_words(53, 30)}"), (2, f"{_words(54, 30)} {question} {_words(55, 30)}")]
+    found = benchmark_leaks.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), items).collect()
+    assert [r["doc_id"] for r in found] == [1]
+
+
 def test_scores_of_odd_texts(docs):
     unlabelled = docs.select("doc_id", F.lit(None).cast("int").alias("quality"), F.lit(None).cast("int").alias("toxic"))
     network = quality_network.learn_quality(docs, unlabelled)
