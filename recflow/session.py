@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,15 +80,19 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def keep_by_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Write ``df`` once as a table bucketed by ``keys`` and read it back.
+@contextmanager
+def kept_by_key(df: DataFrame, *keys: str) -> Iterator[DataFrame]:
+    """Write ``df`` once as a table bucketed by ``keys``, lend it, and drop it at the end.
 
-    Joins on exactly these keys then leave the table where it is and shuffle
-    only the other side.  The table lies, compressed, in the session's
-    warehouse, under a name of its own.
+    Joins on exactly these keys leave the table where it is and shuffle only
+    the other side.  The table lies, compressed, in the session's warehouse,
+    under a name of its own.  Results that need it must be computed inside.
     """
     spark = df.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"recflow_kept_{uuid.uuid4().hex}"
     df.write.format("parquet").bucketBy(buckets, *keys).saveAsTable(name)
-    return spark.table(name)
+    try:
+        yield spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
