@@ -99,6 +99,31 @@ def test_near_copies_are_linked_when_only_one_fits_the_sketch(spark, short, adde
     assert [r["doc_id"] for r in got if r["component_id"] != r["doc_id"] // 2 * 2] == []
 
 
+@pytest.mark.parametrize("long", [50, 2])
+def test_near_copies_match_brute_force(spark, monkeypatch, long):
+    monkeypatch.setattr(near_copies, "LONG", long)
+    # Made-up texts: a common passage fills three quarters of 150 of them; others are copies edited more and more.
+    made, passage, base = random.Random(5), _words(1, 90), _words(2, 120).split()
+    texts = [f"{passage} {_words(100 + i, 30)}" for i in range(120)]
+    texts += [" ".join([*t.split()[:-made.randint(1, 6)], "end"]) for t in texts[:30]]
+    for _ in range(150):
+        base = list(made.choice([base, _words(2, 120).split()]))
+        base[made.randrange(len(base))] = _words(made.randrange(10**6), 1)
+        texts.append(" ".join(base))
+    sets = []
+    for text in texts:
+        held = text.split()
+        sets.append({tuple(held[i:i + 4]) for i in range(len(held) - 3)})
+    root = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and root[a] != root[b]:
+            low, high = sorted((root[a], root[b]))
+            root = [low if r == high else r for r in root]
+    assert 100 < len(set(root)) < 200
+    got = near_copies.group_copies(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), run=4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(root))
+
+
 def test_leaks_are_found_with_question_and_answer(spark, docs):
     passage = _words(1, 60)
     items = spark.createDataFrame(
