@@ -200,16 +200,16 @@ def model_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) ---------------------------------------------
 
-_MERGE = dict(EVENTS_CTES, live="""
+MERGED_CTES = dict(EVENTS_CTES, live="""
 SELECT user_id, movie_id, arg_max(rating, (ts, seq)) AS rating, max(ts) AS ts FROM acc GROUP BY user_id, movie_id""",
-              merged="""
+                   merged="""
 SELECT user_id, movie_id, arg_max(rating, (ts, pri, rating)) AS rating, max(ts) AS ts,
        arg_max(origin, (ts, pri, rating)) AS origin FROM (
   SELECT user_id, movie_id, rating, ts, 0 AS pri, 'history' AS origin FROM ratings
   WHERE rating IS NOT NULL AND rating >= 0.5 AND rating <= 5 AND ts IS NOT NULL
   UNION ALL SELECT user_id, movie_id, rating, ts, 1, 'live' FROM live)
 GROUP BY user_id, movie_id""")
-MERGE_RATINGS_SQL = compose("SELECT * FROM merged", extra=_MERGE)
+MERGE_RATINGS_SQL = compose("SELECT * FROM merged", extra=MERGED_CTES)
 EXPORT_RATINGS_SQL = compose("""
 SELECT user_id, movie_id, rating, CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS timestamp FROM merged""",
-                             extra=_MERGE)
+                             extra=MERGED_CTES)
