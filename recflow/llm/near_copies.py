@@ -133,7 +133,8 @@ def _post(values: DataFrame, common: Column) -> DataFrame:
     """Of every document's values the rarest, enough to hold ``SHARED`` of any ``common`` ones shared with another.
 
     ``values`` has one row for each value of a document.  Values of a single document are not posted, and documents that
-    share fewer than ``common`` values with all others post none.
+    share fewer than ``common`` values with all others post none.  ``left``
+    counts the shared values that are as usual as the posted one or more so.
     """
     often = values.groupBy("value").agg(F.count("*").alias("times")).where("times > 1")
     document = Window.partitionBy("node", "mark")
@@ -141,7 +142,8 @@ def _post(values: DataFrame, common: Column) -> DataFrame:
         "_shared": F.count("*").over(document), "usual": F.sum("times").over(document),
         "_rank": F.row_number().over(document.orderBy("times", "value"))})
     return materialize(shared.where((F.col("_shared") >= common) & (F.col("_rank") <= F.col("_shared") - common + SHARED))
-                       .select("value", "times", "n", "usual", F.struct("node", "mark").alias("r")))
+                       .select("value", "times", "n", "usual", (F.col("_shared") - F.col("_rank") + 1).alias("left"),
+                               F.struct("node", "mark").alias("r")))
 
 
 def _rooted(posted: DataFrame, roots: DataFrame | None) -> DataFrame:
@@ -177,7 +179,8 @@ def _across(members: DataFrame) -> DataFrame:
             .agg(F.max_by("root", F.struct("count", "root")).alias("_main"), F.count("*").alias("_roots")).where("_roots > 1"))
     mixed = members.join(main.drop("_roots"), "value")
     others = (mixed.where(F.col("root") != F.col("_main"))
-              .select("value", F.col("r").alias("l"), F.col("n").alias("_n"), F.col("root").alias("_root")))
+              .select("value", F.col("r").alias("l"), F.col("n").alias("_n"), F.col("left").alias("_left"),
+                      F.col("root").alias("_root")))
     return mixed.join(others, "value").where((F.col("root") == F.col("_main")) | (F.col("l") < F.col("r")))
 
 
@@ -211,8 +214,10 @@ def _links(posted: DataFrame, texts: DataFrame, run: int, similar: int) -> DataF
             .select("node", "mark", F.size("values").alias("n"), F.explode("values").alias("value")))
     needed = F.ceil(F.col("n") * similar / 100)
     rare = _rooted(_post(full, needed), roots)
+    # The rarest common values of two similar sets have nearly all the others behind them, in both sets.
+    enough = (F.least("left", "_left") + SHARED - 1) * (100 + similar) >= similar * (F.col("n") + F.col("_n"))
     short = members.where(F.col("times") <= LONG)
-    links = links.unionAll(verified(_met(_across(short), similar).unionAll(_met(_across(rare), similar)).distinct()))
+    links = links.unionAll(verified(_met(_across(short), similar).unionAll(_met(_across(rare).where(enough), similar)).distinct()))
     return components(links)
 
 
