@@ -336,3 +336,44 @@ def test_vectors_are_as_long_as_the_rank(spark):
                               "movie_id long, term string, weight double")
     rows = lsa_embeddings(w, w.select("movie_id").distinct()).collect()
     assert {len(r.vector) for r in rows} == {30}
+
+
+def test_dot_products_in_blocks_equal_brute_force(spark, monkeypatch):
+    from recflow.operators import products
+    from recflow.operators.topn import top_n_by_score
+    rng = np.random.default_rng(4)
+    uv = {u: np.round(rng.normal(size=4), 1) for u in range(1, 90)}
+    iv = {i: np.round(rng.normal(size=4), 1) for i in range(100, 260)}
+    iv.update({i: iv[100].copy() for i in range(260, 300)})  # exact ties, settled by the id
+    uv[1] = uv[1] * 0.0  # every item ties
+    seen = {(u, i) for u in uv for i in iv if rng.random() < 0.2} | {(2, i) for i in iv}
+    users = spark.createDataFrame([(u, v.tolist()) for u, v in uv.items()], "user_id long, vector array<double>")
+    items = spark.createDataFrame([(i, v.tolist()) for i, v in iv.items()], "movie_id long, vector array<double>")
+    seen_df = spark.createDataFrame(sorted(seen), "user_id long, movie_id long")
+    want = _brute_top({(u, i): float(uv[u] @ iv[i]) for u in uv for i in iv}, seen, 7)
+    monkeypatch.setattr(products, "TILE_ROWS", 5)
+    monkeypatch.setattr(products, "PAIRS_AT_ONCE", 11)
+    for rows, held in ((8192, 8), (17, 2)):
+        monkeypatch.setattr(products, "BLOCK_ROWS", rows)
+        monkeypatch.setattr(products, "HELD_BLOCKS", held)
+        found = products.top_dot_products(users, items, seen_df, 7)
+        res = {}
+        for r in sorted(top_n_by_score(found, 7).collect(), key=lambda r: (r.user_id, r.rank)):
+            res.setdefault(r.user_id, []).append(r.movie_id)
+        assert res == {u: [i for i, _ in v] for u, v in want.items() if v}
+
+
+def test_dot_products_copy_no_vector_per_block(spark, monkeypatch):
+    """A user's vector is written once, however many blocks of items there are."""
+    from recflow.operators import products
+    written = []
+    keep = products.materialize
+    monkeypatch.setattr(products, "materialize", lambda df: written.append(keep(df)) or written[-1])
+    monkeypatch.setattr(products, "BLOCK_ROWS", 10)
+    monkeypatch.setattr(products, "HELD_BLOCKS", 1)
+    users = spark.range(40).selectExpr("id user_id", "array(1.0D, id * 0.5D) vector")
+    items = spark.range(200).selectExpr("id movie_id", "array(id * 0.25D, 1.0D) vector")
+    found = products.top_dot_products(users, items, None, 3)
+    assert found.count() == 120
+    assert sum(r.n for df in written if "u_ids" in df.columns or "ids" in df.columns
+               for r in df.selectExpr("size(ids) n").collect()) == 240
