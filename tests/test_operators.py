@@ -377,3 +377,18 @@ def test_dot_products_copy_no_vector_per_block(spark, monkeypatch):
     assert found.count() == 120
     assert sum(r.n for df in written if "u_ids" in df.columns or "ids" in df.columns
                for r in df.selectExpr("size(ids) n").collect()) == 240
+
+
+def test_candidates_of_stored_lists_are_computed_once(spark):
+    """The lists are read again to find users without one; the candidates must not be made again for that."""
+    from recflow.plans.serving import reranked_with_fallback
+    users = spark.createDataFrame([(1,), (2,)], "user_id long")
+    primary = spark.range(10, 13).selectExpr("1L user_id", "id movie_id")
+    fallback = spark.createDataFrame([(1, 20), (2, 20), (2, 21)], "user_id long, movie_id long")
+    seen = spark.createDataFrame([(1, 10), (2, 21)], "user_id long, movie_id long")
+    utext = spark.createDataFrame([(1, "likes drama"), (2, "likes comedy")], "user_id long, text string")
+    mtext = spark.createDataFrame([(11, "a drama"), (12, "a western"), (20, "a comedy")], "movie_id long, text string")
+    got = reranked_with_fallback(users, primary, fallback, seen, utext, mtext)
+    assert "Range (10, 13" not in got._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r.user_id, r.movie_id, r["rank"], r.source) for r in got.collect()) == [
+        (1, 11, 1, "collaborative"), (1, 12, 2, "collaborative"), (2, 20, 1, "popularity")]
