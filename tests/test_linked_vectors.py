@@ -56,3 +56,21 @@ def test_links_carry_no_vectors_to_a_shuffle(spark, monkeypatch):
     vectors = spark.range(60).selectExpr("id", "array(1.0D, id * 0.5D) vector")
     assert linked.linked_sums(linked.packed_links(links), vectors).count() == 50
     assert sum(r.n for df in written if "vectors" in df.columns for r in df.selectExpr("size(ids) n").collect()) == 60
+
+
+def test_convolution_writes_each_node_once_per_layer(spark, monkeypatch):
+    """Six movies liked by all of thirty users: 360 directed edges, but 36 vectors a layer."""
+    from recflow.plans.graph import graph_convolution
+    written = []
+    keep = linked.materialize
+    monkeypatch.setattr(linked, "materialize", lambda df: written.append(keep(df)) or written[-1])
+    nodes = spark.createDataFrame([("user", i, [1.0, float(i)]) for i in range(30)]
+                                  + [("movie", i, [0.5, -float(i)]) for i in range(6)],
+                                  "kind string, id long, features array<double>")
+    pairs = [("user", u, "movie", m) for u in range(30) for m in range(6)]
+    edges = spark.createDataFrame(pairs + [(c, d, a, b) for a, b, c, d in pairs],
+                                  "src_kind string, src_id long, dst_kind string, dst_id long")
+    got = {(r.kind, r.id): r.embedding for r in graph_convolution(nodes, edges, [np.eye(2)]).collect()}
+    # A user has 6 links and itself, a movie 30 and itself.
+    assert np.allclose(got["user", 4], [1 / 7 + 3 / 217 ** 0.5, 4 / 7 - 15 / 217 ** 0.5])
+    assert sum(r.n for df in written if "vectors" in df.columns for r in df.selectExpr("size(ids) n").collect()) == 36
