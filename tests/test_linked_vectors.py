@@ -74,3 +74,21 @@ def test_convolution_writes_each_node_once_per_layer(spark, monkeypatch):
     # A user has 6 links and itself, a movie 30 and itself.
     assert np.allclose(got["user", 4], [1 / 7 + 3 / 217 ** 0.5, 4 / 7 - 15 / 217 ** 0.5])
     assert sum(r.n for df in written if "vectors" in df.columns for r in df.selectExpr("size(ids) n").collect()) == 36
+
+
+def test_pair_scores_write_each_vector_once(spark, monkeypatch):
+    """Repeated pairs stay, pairs with an unknown end score 0, and no pair carries a vector."""
+    from recflow.plans.ranking import pair_scores
+    written = []
+    keep = linked.materialize
+    monkeypatch.setattr(linked, "materialize", lambda df: written.append(keep(df)) or written[-1])
+    users = spark.createDataFrame([(1, [1.0, 2.0]), (2, [0.5, 0.0])], "user_id long, vector array<double>")
+    movies = spark.createDataFrame([(7, [3.0, 4.0]), (8, [0.0, 0.0])], "movie_id long, vector array<double>")
+    pairs = spark.createDataFrame([(1, 7), (1, 7), (2, 7), (2, 8), (3, 7), (1, None)], "user_id long, movie_id long")
+    got = pair_scores(pairs, users, movies, users, movies).collect()
+    found = sorted((r.user_id, r.movie_id or 0, r.collab_score, round(r.content_sim_score, 9)) for r in got)
+    near = round(11 / 5 / 5 ** 0.5, 9)
+    assert found == [(1, 0, 0.0, 0.0), (1, 7, 11.0, near), (1, 7, 11.0, near), (2, 7, 1.5, 0.6), (2, 8, 0.0, 0.0),
+                     (3, 7, 0.0, 0.0)]
+    # Both users and both movies for the inner product; the movie without length has no cosine.
+    assert sum(r.n for df in written if "vectors" in df.columns for r in df.selectExpr("size(ids) n").collect()) == 7
