@@ -125,6 +125,16 @@ def test_ranked_prefix_matches_brute_force(spark):
     assert by_user == {u: v for u, v in want.items() if v}
 
 
+def test_users_look_up_only_the_entries_they_get(spark):
+    """A user who has seen 500 of 1000 entries looks up three of them, not 503."""
+    from recflow.operators.topn import unseen_places
+    ranked = spark.range(1, 1001).selectExpr("int(id) rank", "5000 - id movie_id")
+    seen = spark.range(1, 1001, 2).selectExpr("1L user_id", "5000 - id movie_id")
+    users = spark.createDataFrame([(1,), (2,)], "user_id long")
+    got = sorted(map(tuple, unseen_places(users, ranked, seen.unionAll(seen), 3).collect()))
+    assert got == [(1, 0, 2), (1, 1, 4), (1, 2, 6), (2, 0, 1), (2, 1, 2), (2, 2, 3)]
+
+
 def test_blocked_scoring_matches_brute_force(spark):
     from recflow.operators.blocked import blocked_top_k, blocked_top_k_pandas
     from recflow.functions import dot
