@@ -135,6 +135,18 @@ def test_users_look_up_only_the_entries_they_get(spark):
     assert got == [(1, 0, 2), (1, 1, 4), (1, 2, 6), (2, 0, 1), (2, 1, 2), (2, 2, 3)]
 
 
+def test_users_look_up_their_own_list_only(spark):
+    """Movies seen in other genres take no place; users without a genre or with an unknown one get nothing."""
+    from recflow.operators.topn import ranked_prefix_top_n, unseen_places
+    ranked = spark.range(60).selectExpr("if(id < 30, 'Drama', 'Crime') genre", "int(id % 30) + 1 rank", "id movie_id",
+                                        "100D - id score")
+    users = spark.createDataFrame([(1, "Drama"), (2, "Crime"), (3, None), (4, "War")], "user_id long, genre string")
+    seen = spark.range(1, 60).selectExpr("1L user_id", "id movie_id").unionAll(spark.range(29).selectExpr("2L", "id"))
+    assert unseen_places(users.where("user_id < 3"), ranked, seen, 2, ("genre",)).count() == 4
+    got = sorted(map(tuple, ranked_prefix_top_n(users, ranked, seen, 2, ("genre",)).collect()))
+    assert got == [(1, "Drama", 0, 100.0, 1), (2, "Crime", 30, 70.0, 1), (2, "Crime", 31, 69.0, 2)]
+
+
 def test_blocked_scoring_matches_brute_force(spark):
     from recflow.operators.blocked import blocked_top_k, blocked_top_k_pandas
     from recflow.functions import dot
