@@ -39,6 +39,8 @@ PART_OVERLAP = 0.5
 RETRIEVED = 0.65
 INDEX_BYTES = 16 << 20
 BLOCK = 4
+#: Bytes of text searched at once; word borders and hashes take many times as much memory.
+PIECE = 512 << 10
 SLACK = 0.05
 _K1, _B = 1.2, 0.75
 
@@ -185,7 +187,8 @@ def leaks_of(index: ItemIndex) -> Callable[[str], Column]:
     def leaks(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = [f.name for f in kind]
         for column in parts:
-            found = [one for first, last in slices(column) for one in leaks_in(column.slice(first, last - first), index)]
+            found = [one for first, last in slices(column, PIECE)
+                     for one in leaks_in(column.slice(first, last - first), index)]
             yield pa.array([[dict(zip(names, (index.ids[i], *v), strict=True)) for i, v in sorted(one.items())]
                             for one in found], pa.list_(kind))
 

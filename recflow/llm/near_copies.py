@@ -52,11 +52,13 @@ DOUBT = 0.35
 LONG = 50
 #: 64-bit words of a set's parity: each hash flips one bit.
 PARITY = 8
+#: Bytes of text hashed at once; word borders and hashes take many times as much memory.
+PIECE = 512 << 10
 
 
 def _sets(column: pa.Array, run: int) -> Iterator[np.ndarray]:
     """Sorted distinct run hashes of every text."""
-    for first, last in slices(column):
+    for first, last in slices(column, PIECE):
         runs, rows = shingles(words(*text_bytes(column.slice(first, last - first))), run)
         for a, b in zip(rows[:-1], rows[1:], strict=True):
             yield np.unique(runs[a:b])
