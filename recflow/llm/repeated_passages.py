@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -233,15 +233,15 @@ def cut(parts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """doc_id, mark (hash of the text) and the first and last byte of repeated spans; they may overlap."""
     keyed = docs.select("doc_id", F.xxhash64("text").alias("mark"), "text")
-    found = keyed.select("doc_id", "mark", F.inline(anchors("text")))
+    # Both the counts and the join with them read the anchors from this one shuffle.
+    found = (keyed.select("doc_id", "mark", F.inline(anchors("text"))).where("key is not null and around is not null")
+             .repartition("key", "around"))
     place = F.struct("doc_id", "mark", "at")
     kinds = found.groupBy("key", "around").agg(F.count("*").alias("times"), F.min(place).alias("sample"))
-    keys = (kinds.groupBy("key").agg(F.count("*").alias("kinds"), F.sum("times").alias("all"),
-                                     F.min("times").alias("fewest")).where("all > 1"))
-    known = kinds.join(keys, "key").where("times > 1 or kinds > 1")
-    marked = (found.join(known, ["key", "around"])
+    of_key = Window.partitionBy("key")
+    known = kinds.select("*", F.count("*").over(of_key).alias("kinds"), F.min("times").over(of_key).alias("fewest"))
+    marked = (found.join(known.where("times > 1 or kinds > 1"), ["key", "around"])
               # of repeated surroundings one copy is enough to compare others with
-              .where((F.col("times") > 1) | (F.col("kinds") > 1))
               .select("doc_id", "mark", "at", "key", (F.col("times") > 1).alias("settled"),
                       ((F.col("fewest") == 1) & place.eqNullSafe(F.col("sample"))).alias("open"),
                       (F.col("kinds") > GROUP).alias("hot")))
