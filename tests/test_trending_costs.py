@@ -36,3 +36,13 @@ def test_a_refresh_computes_its_counts_once(spark, tmp_path):
     ranked = spark.read.parquet(f"{tmp_path}/snapshots").orderBy("rank").collect()
     assert [(r.movie_id, r.raters) for r in ranked] == [(8, 5), (7, 3)]
     assert len(list((tmp_path / "calls").iterdir())) == 2
+
+
+def test_movies_with_few_raters_take_little_room(spark):
+    """Most movies have few raters; their counts are exact and small, those of popular ones nearly exact."""
+    accepted = spark.range(40_000).selectExpr("id user_id", "1L movie_id").unionAll(
+        spark.range(300).selectExpr("id % 3 user_id", "2 + id % 100 movie_id"))
+    sizes = {r.movie_id: r.n for r in state.rater_sketches(accepted).selectExpr("movie_id", "octet_length(sketch) n").collect()}
+    assert len(sizes) == 101 and max(n for movie, n in sizes.items() if movie > 1) < 100
+    raters = {r.movie_id: r.raters for r in state.approx_raters(accepted).collect()}
+    assert abs(raters.pop(1) - 40_000) < 1200 and set(raters.values()) == {3}
