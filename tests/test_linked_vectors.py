@@ -92,3 +92,25 @@ def test_pair_scores_write_each_vector_once(spark, monkeypatch):
                      (3, 7, 0.0, 0.0)]
     # Both users and both movies for the inner product; the movie without length has no cosine.
     assert sum(r.n for df in written if "vectors" in df.columns for r in df.selectExpr("size(ids) n").collect()) == 7
+
+
+def test_neural_pair_scores_write_each_embedding_once(spark, monkeypatch):
+    from recflow.plans import neural
+    written = []
+    keep = linked.materialize
+    monkeypatch.setattr(linked, "materialize", lambda df: written.append(keep(df)) or written[-1])
+    rng = np.random.default_rng(5)
+    layers = neural.NcfLayers(*(rng.normal(size=n) for n in ((4, 3), 3, (3, 2), 2, (4, 2), 2, (2, 1), 1)))
+    user, movie = {i: rng.normal(size=(2, 2)) for i in range(3)}, {i: rng.normal(size=(2, 2)) for i in range(4)}
+    users = spark.createDataFrame([(i, *v.tolist()) for i, v in user.items()], "user_id long, eu array<double>, mu array<double>")
+    movies = spark.createDataFrame([(i, *v.tolist()) for i, v in movie.items()], "movie_id long, ei array<double>, mi array<double>")
+    pairs = spark.range(20).selectExpr("id % 4 user_id", "id % 5 movie_id")
+    got = {(r.user_id, r.movie_id): r.score for r in neural.ncf_pair_score(pairs, users, movies, layers).collect()}
+    assert len(got) == 20
+    for (u, m), score in got.items():
+        want = 0.0
+        if u in user and m in movie:
+            (eu, mu), (ei, mi) = user[u][:, None], movie[m][:, None]
+            want = neural.ncf_scores(eu, ei, mu, mi, layers)[0]
+        assert abs(score - want) < 1e-12
+    assert sum(r.n for df in written if "vectors" in df.columns for r in df.selectExpr("size(ids) n").collect()) == 7
